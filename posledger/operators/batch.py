@@ -45,9 +45,14 @@ def pending_headers(receipt: DataFrame, columns: list[str] | None = None) -> Dat
     return flags.select(*RECEIPT_KEY, *[F.col(f"_row.{c}").alias(c) for c in other])
 
 
+def semi_join(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """Rows of ``df`` whose ``on`` columns appear in ``keys``; column order is kept."""
+    return df.join(keys.select(*on), on, "left_semi").select(*df.columns)
+
+
 def pending_rows(receipt: DataFrame) -> DataFrame:
     """Every distinct receipt row of a pending key, all columns."""
-    return receipt.join(pending_keys(receipt), RECEIPT_KEY, "left_semi").distinct()
+    return semi_join(receipt, pending_keys(receipt), RECEIPT_KEY).distinct()
 
 
 def receipt_business_keys(receipt: DataFrame, extra: list[str] | None = None) -> DataFrame:
