@@ -34,6 +34,8 @@ CHARS_PER_BUCKET = 64 * 1024 * 1024
 # Largest number of full-reload lines expanded inline per article.
 MAX_FULL_LINES = 10000
 
+BACKSLASH = chr(92)
+
 STATE_READY, STATE_BUSY, STATE_UNKNOWN = "ready", "busy", "unknown"
 PROGRESS_CLAIMED, PROGRESS_DELIVERED = 1, 2
 
@@ -200,7 +202,9 @@ def _literal(field: T.StructField) -> Column:
     elif isinstance(dt, T.DateType):
         text = F.concat(F.lit("'"), F.date_format(col, "yyyy-MM-dd 00:00:00"), F.lit("'"))
     else:
-        escaped = F.regexp_replace(col.cast("string"), r"([\\\\'\"])", r"\\\\$1")
+        escaped = col.cast("string")
+        for char in (BACKSLASH, "'", '"'):
+            escaped = F.replace(escaped, F.lit(char), F.lit(BACKSLASH + char))
         text = F.concat(F.lit("'"), escaped, F.lit("'"))
     return F.when(col.isNull(), F.lit("NULL")).otherwise(text)
 
@@ -224,13 +228,11 @@ def sql_dump(df: DataFrame, table: str = TABLE_WITH_INTERNAL_COLUMNS, order_by:
     rendered = sql_literals(df).select(
         F.col(line_col).alias("_line"), F.col(order_by).alias("_order"),
         F.concat(F.lit("("), F.concat_ws(",", *[F.col(c) for c in columns]), F.lit(")")).alias("_tuple"))
-    keyed = df.select(F.col(line_col).alias("_line"), F.col(order_by).alias("_key"))
     rendered = rendered.withColumn("_len", F.length("_tuple") + 2)
     sizes = rendered.groupBy("_line").agg(F.sum("_len").alias("_line_chars"))
     rendered = (rendered.join(sizes, "_line")
                 .withColumn("_buckets", F.greatest(F.lit(1), F.ceil(F.col("_line_chars") / CHARS_PER_BUCKET)))
                 .withColumn("_bucket", F.pmod(F.xxhash64("_order"), F.col("_buckets"))))
-    del keyed
     w = Window.partitionBy("_line", "_bucket").orderBy("_order", "_tuple")
     before = F.coalesce(F.sum("_len").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     chunked = rendered.withColumn("_chunk", F.floor(before / budget))
@@ -262,6 +264,11 @@ def run_publish_columns(spark, base):
     return publish_columns(export_payload(t.goods_change, t.till_register), "items")
 
 
+def run_sql_literals(spark, base):
+    t = Tables(spark, base)
+    return sql_literals(publish_columns(export_payload(t.goods_change, t.till_register), "items"))
+
+
 # Oracle SQL over the landed tables, used by the tests.
 CHANGED_REGISTERS_SQL = """WITH mr AS (SELECT DISTINCT cash_id, cash_number, line_id FROM till_register
   WHERE manager_id = 1 AND cash_number IS NOT NULL),
@@ -284,3 +291,23 @@ FROM lm JOIN m ON lm.mode = 'full'
    OR m.item_id IN (SELECT item_id FROM lc WHERE lc.line_id = lm.line_id)"""
 
 PUBLISH_COLUMNS_SQL = f"""SELECT * EXCLUDE (internal_cost, supplier_ref) FROM ({EXPORT_PAYLOAD_SQL})"""
+
+
+def _sql_literal(column: str, kind: str) -> str:
+    if kind == "text":
+        body = column
+        for char, escaped in ((BACKSLASH, BACKSLASH * 2), ("''", BACKSLASH + "''"), ('"', BACKSLASH + '"')):
+            body = f"replace({body}, '{char}', '{escaped}')"
+        body = f"chr(39) || {body} || chr(39)"
+    else:
+        body = f"CAST({column} AS VARCHAR)"
+    return f"CASE WHEN {column} IS NULL THEN 'NULL' ELSE {body} END AS {column}"
+
+
+_PUBLISHED_KINDS = [("line_id", "num"), ("mode", "text"), ("item_id", "num"), ("item", "text"), ("name", "text"),
+                    ("barcode", "text"), ("measurement", "text"), ("measurement_precision", "num"),
+                    ("classif", "num"), ("price", "num"), ("min_price", "num"), ("blocked_discount", "num"),
+                    ("tax", "num"), ("pricelist", "num"), ("deleted", "num")]
+
+SQL_LITERALS_SQL = ("SELECT " + ", ".join(_sql_literal(c, k) for c, k in _PUBLISHED_KINDS)
+                    + f" FROM ({PUBLISH_COLUMNS_SQL})")

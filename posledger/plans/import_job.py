@@ -22,12 +22,16 @@ from pyspark.sql import functions as F
 
 from posledger.keys import BUSINESS_KEY, RECEIPT_KEY
 from posledger.operators.batch import pending_headers, pending_keys, semi_join
+from posledger.operators.extract import batch_receipts
 from posledger.operators.facts import item_discount_facts, payment_facts, receipt_discount_facts, sale_facts
 from posledger.operators.orders import link_online_orders
 from posledger.operators.posting import close_shifts, post_receipts
 from posledger.plans.reconcile_job import key_totals, null_safe_join, reconcile
 from posledger.plans.state import JobStore, replaced_by_key
 from posledger.plans.views import TillView, batch_view, current_view
+from posledger.session import run_folder
+from posledger.sources.sinks import stage_table
+from posledger.sources.tables import Tables
 
 OUTCOME_SCHEMA = ("cash_id int, id bigint, cash_number int, z_number bigint, check_number bigint, "
                   "close_date timestamp_ntz, outcome string")
@@ -130,3 +134,20 @@ def receipts_now(spark: SparkSession, landed: TillView, target: str) -> DataFram
     store = JobStore(spark, target)
     last, finished = store.last_batch()
     return current_view(landed, store, last + 1 if finished else last).receipt
+
+
+def run_import_batch(spark: SparkSession, base: str) -> DataFrame:
+    """One import over the landed tables under ``base``, with fresh job state."""
+    return import_batch(spark, TillView.of(Tables(spark, base)), run_folder(spark, "import_batch"))
+
+
+def run_snapshot_facts(spark: SparkSession, base: str) -> DataFrame:
+    """Write the four inspection tables of the current batch; returns their row counts."""
+    store = JobStore(spark, run_folder(spark, "snapshot_facts"))
+    return snapshot_facts(TillView.of(Tables(spark, base)), store)
+
+
+def run_stage_table(spark: SparkSession, base: str) -> DataFrame:
+    """Stage the batch receipts into a staging table; returns the row count written."""
+    count = stage_table(batch_receipts(Tables(spark, base).receipt), run_folder(spark, "stage_table"))
+    return spark.createDataFrame([(count,)], "row_count bigint")

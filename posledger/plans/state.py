@@ -17,6 +17,17 @@ from pyspark.sql.utils import AnalysisException
 from posledger.keys import RECEIPT_KEY
 
 
+def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing readable was written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        text = str(exc)
+        if "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
+            return None
+        raise
+
+
 class JobStore:
     """Tables of one job under ``root``."""
 
@@ -29,24 +40,18 @@ class JobStore:
 
     def read(self, name: str) -> DataFrame | None:
         """The table, or None when it was never written."""
-        try:
-            return self.spark.read.parquet(self.path(name))
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc) \
-                    or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
+        return read_parquet_or_none(self.spark, self.path(name))
 
     def write_batch(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
         """Replace partition ``batch_id`` of table ``name`` with ``df``; returns it read back."""
         target = f"{self.path(name)}/batch_id={batch_id}"
         df.write.mode("overwrite").parquet(target)
-        return self.spark.read.parquet(target)
+        return self.spark.read.schema(df.schema).parquet(target)
 
     def overwrite(self, df: DataFrame, name: str) -> DataFrame:
         """Replace table ``name`` with ``df`` (empty input empties it); returns it read back."""
         df.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def append_log(self, batch_id: int, stage: str) -> None:
         row = self.spark.createDataFrame([(batch_id, stage)], "batch_id long, stage string")
