@@ -93,9 +93,19 @@ def export_payload(goods_change: DataFrame, till_register: DataFrame,
     """Rows to send to each line with changes: changed articles, or all for a full load."""
     changed = changed_registers(goods_change, till_register, manager_id)
     per_line = _line_modes(goods_change, changed)
+    articles = master if master is not None else merge_goods_changes(goods_change)
+    return line_rows(per_line, articles)
+
+
+def line_rows(per_line: DataFrame, articles: DataFrame) -> DataFrame:
+    """Rows of each line from ``(line_id, item_id, full)``: for a line with any full
+    change every article, otherwise the articles changed on it.
+
+    The few full-reload lines are expanded inline on each article row (no join and
+    no shuffle); their number is checked before it is expanded.
+    """
     modes = (per_line.groupBy("line_id")
              .agg(F.when(F.max(F.col("full").cast("int")) == 1, "full").otherwise("update").alias("mode")))
-    articles = master if master is not None else merge_goods_changes(goods_change)
     articles = articles.select("item_id", *ARTICLE_COLUMNS)
     updates = (per_line.select("line_id", "item_id").distinct()
                .join(modes.filter(F.col("mode") == "update"), "line_id")

@@ -5,8 +5,7 @@ merged into the stored article master (newest image wins, so a late change never
 overwrites a newer one). The export then runs over the whole backlog with the
 mailboxes as they stand: ready lines are published and their changes retired;
 changes of busy lines stay in the backlog. A ``rate`` source retries the backlog on
-a timer without new input. Every publish is logged per increment, and the lines'
-current tables are the newest published row of each ``(line_id, item_id)``.
+a timer without new input. Every publish is logged per increment.
 """
 
 from __future__ import annotations
@@ -17,7 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posledger.operators.publish import ARTICLE_COLUMNS, upsert_master
+from posledger.operators.publish import (ARTICLE_COLUMNS, TABLE_WITH_INTERNAL_COLUMNS, line_rows,
+                                         publish_columns, upsert_master)
 from posledger.plans.export_job import export_batch
 from posledger.plans.state import JobStore
 from posledger.streaming.common import Ticker, start_stream
@@ -92,12 +92,15 @@ class ExportStream:
         self._publish(self._next_version())
 
     def line_tables(self) -> DataFrame:
-        """What the ready lines' items tables hold: newest published row per line and article."""
+        """What the ready lines' items tables hold once everything is delivered.
+
+        Every article delivered to a line, shown with its newest image from the
+        master; a line that received any full reload holds every article. This is
+        the rows one export over the whole feed would publish to the same lines.
+        """
         log = self.store.read("published")
-        if log is None:
+        master = self._latest("master")
+        if log is None or master is None:
             return self.spark.createDataFrame([], PUBLISHED_SCHEMA)
-        cols = [c for c in log.columns if c not in ("line_id", "item_id", "batch_id")]
-        best = log.groupBy("line_id", "item_id").agg(F.max(F.struct("batch_id", *cols)).alias("_l"))
-        return best.select("line_id", F.col("_l.mode").alias("mode"), "item_id",
-                           *[F.col(f"_l.{c}").alias(c) for c in cols if c != "mode"])
-
+        delivered = log.select("line_id", "item_id", (F.col("mode") == "full").alias("full"))
+        return publish_columns(line_rows(delivered, master), TABLE_WITH_INTERNAL_COLUMNS)
