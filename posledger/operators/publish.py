@@ -235,9 +235,10 @@ def sql_dump(df: DataFrame, table: str = TABLE_WITH_INTERNAL_COLUMNS, order_by:
     columns = df.columns
     header = f"INSERT INTO `{table}` (" + ",".join(columns) + ")  VALUES"
     budget = max(1, max_chars - len(header))
-    rendered = sql_literals(df).select(
+    literals = [_literal(f) for f in df.schema.fields]
+    rendered = df.select(
         F.col(line_col).alias("_line"), F.col(order_by).alias("_order"),
-        F.concat(F.lit("("), F.concat_ws(",", *[F.col(c) for c in columns]), F.lit(")")).alias("_tuple"))
+        F.concat(F.lit("("), F.concat_ws(",", *literals), F.lit(")")).alias("_tuple"))
     rendered = rendered.withColumn("_len", F.length("_tuple") + 2)
     sizes = rendered.groupBy("_line").agg(F.sum("_len").alias("_line_chars"))
     rendered = (rendered.join(sizes, "_line")
