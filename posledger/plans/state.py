@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from posledger.keys import RECEIPT_KEY
 
 
 def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -83,8 +82,3 @@ def replaced_by_key(log: DataFrame, keys: list[str]) -> DataFrame:
     """
     newest = log.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
     return log.join(newest, [*keys, "batch_id"]).drop("batch_id")
-
-
-def receipt_acks(store: JobStore) -> DataFrame | None:
-    acks = store.read("acks_receipts")
-    return None if acks is None else acks.select(*RECEIPT_KEY).distinct()

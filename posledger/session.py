@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -53,12 +52,3 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of one job."""
     return f"{shared_folder(spark)}/posledger/{name}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Plain file-system path of a ``file:`` URI, for local housekeeping only."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)

@@ -42,8 +42,3 @@ def replace_table(payload: DataFrame, target: str, ready: list, line_col: str =
             rows.select(*body).limit(0).write.mode("overwrite").parquet(f"{target}/{line_col}={line}")
     after = read_parquet_or_none(spark, target)
     return after if after is not None else rows.limit(0)
-
-
-def write_statements(statements: DataFrame, target: str, line_col: str = "line_id") -> None:
-    """Write statement text per line as plain text files, one statement per record."""
-    statements.select(line_col, "statement").write.mode("overwrite").partitionBy(line_col).text(target)
