@@ -261,10 +261,6 @@ def run_changed_registers(spark, base):
     return changed_registers(t.goods_change, t.till_register)
 
 
-def run_merge_goods_changes(spark, base):
-    return merge_goods_changes(Tables(spark, base).goods_change)
-
-
 def run_export_payload(spark, base):
     t = Tables(spark, base)
     return export_payload(t.goods_change, t.till_register)

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posledger.operators.publish import (DEFAULT_MANAGER_ID, TABLE_WITH_INTERNAL_COLUMNS, changed_registers,
+from posledger.operators.publish import (DEFAULT_MANAGER_ID, PROGRESS_CLAIMED, TABLE_WITH_INTERNAL_COLUMNS, changed_registers,
                                          commit_changes, emit_signals, export_payload, item_audit,
                                          publish_columns, publish_modes, ready_lines, register_progress,
                                          route_lines)
@@ -40,6 +40,8 @@ def export_batch(spark: SparkSession, goods_change: DataFrame, till_register: Da
     store = JobStore(spark, target)
     skip = ["old_items"] if skip is None else skip
     changed = store.overwrite(changed_registers(goods_change, till_register, manager_id), "claimed")
+    store.overwrite(changed.select("cash_id", "cash_number", "line_id",
+                                   F.lit(PROGRESS_CLAIMED).alias("processing")), "progress")
     if changed.isEmpty():
         empty = export_payload(goods_change, till_register, manager_id, master).limit(0)
         return publish_columns(empty, TABLE_WITH_INTERNAL_COLUMNS)
@@ -51,7 +53,7 @@ def export_batch(spark: SparkSession, goods_change: DataFrame, till_register: Da
     if TABLE_WITH_INTERNAL_COLUMNS not in skip:
         replace_table(published, store.path(f"lines/{TABLE_WITH_INTERNAL_COLUMNS}"), ready)
     store.overwrite(emit_signals(mailbox, routed, modes), "mailbox")
-    progress = store.overwrite(register_progress(changed, routed), "progress")
+    progress = store.write_batch(register_progress(changed, routed), "progress_after_signal", 1)
     store.overwrite(commit_changes(goods_change, progress), "pending_changes")
     result = published.filter(F.col("line_id").isin(ready))
     store.overwrite(item_audit(result), "audit")

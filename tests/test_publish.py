@@ -155,3 +155,16 @@ def test_export_batch_publishes_ready_lines(spark, data_dir):
         r.line_id for r in want.select("line_id").distinct().collect())
     signals = spark.read.parquet(os.path.join(target, "mailbox")).collect()
     assert len(signals) == 1 + len(ready)
+
+
+def test_stored_master_upsert_is_idempotent(spark):
+    from posledger.plans.master_job import upsert_stored_master
+    target = tempfile.mkdtemp()
+    feed = spark.createDataFrame([_change(1, 101, 5, price="1.0000", at=datetime(2026, 1, 5)),
+                                  _change(2, 101, 6, price="2.0000")], CHANGES)
+    late = spark.createDataFrame([_change(3, 101, 5, price="9.0000", at=datetime(2026, 1, 4))], CHANGES)
+    first = sorted(tuple(r) for r in upsert_stored_master(spark, feed, target).collect())
+    upsert_stored_master(spark, late, target)
+    again = sorted(tuple(r) for r in upsert_stored_master(spark, feed, target).collect())
+    assert [r[:2] for r in first] == [(5, 1), (6, 2)]
+    assert again == first
