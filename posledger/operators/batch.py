@@ -3,8 +3,13 @@
 A receipt key ``(cash_id, id)`` is pending when it has a row with
 ``ext_processed = 0`` and none with ``ext_processed = 1``. Landed files may repeat
 rows, and a key can land twice, once pending and once already imported; such a key
-is not pending. All of this is decided by one aggregation on the receipt key, which
-Spark pre-aggregates on the map side before the shuffle.
+is not pending.
+
+In steady state the pending receipts are a small, recent slice of a long history.
+The batch is therefore found from the ``ext_processed = 0`` rows alone (a filter
+pushed to the scan), and the imported history is only probed with a semi-join
+against those keys, which AQE broadcasts when they are small; the history is never
+grouped or shuffled as a whole.
 """
 
 from __future__ import annotations
@@ -15,34 +20,31 @@ from pyspark.sql import functions as F
 from posledger.keys import RECEIPT_KEY
 from posledger.sources.tables import Tables
 
-
-def _pending_flags(receipt: DataFrame, payload: list[str] | None = None) -> DataFrame:
-    """One row per receipt key with flags, plus one pending row's ``payload`` columns.
-
-    The payload row is the smallest pending row of the key (a deterministic choice
-    when a key carries several differing pending rows).
-    """
-    aggs = [
-        F.max((F.col("ext_processed") == 0).cast("int")).alias("_open"),
-        F.max((F.col("ext_processed") == 1).cast("int")).alias("_done"),
-    ]
-    if payload:
-        cols = [c for c in payload if c not in RECEIPT_KEY]
-        aggs.append(F.min(F.when(F.col("ext_processed") == 0, F.struct(*cols))).alias("_row"))
-    return receipt.groupBy(*RECEIPT_KEY).agg(*aggs).filter("_open = 1 AND _done = 0")
+OPEN, IMPORTED = 0, 1
 
 
 def pending_keys(receipt: DataFrame) -> DataFrame:
     """Keys ``(cash_id, id)`` of receipts that are not yet imported."""
-    return _pending_flags(receipt).select(*RECEIPT_KEY)
+    fresh = receipt.filter(F.col("ext_processed") == OPEN).select(*RECEIPT_KEY).distinct()
+    done = receipt.filter(F.col("ext_processed") == IMPORTED).select(*RECEIPT_KEY).join(fresh, RECEIPT_KEY,
+                                                                                          "left_semi")
+    return fresh.join(done, RECEIPT_KEY, "left_anti")
 
 
 def pending_headers(receipt: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per pending receipt key with the given receipt columns (all by default)."""
+    """One row per pending receipt key with the given receipt columns (all by default).
+
+    A key carrying several differing pending rows takes its smallest row, so the
+    choice is deterministic.
+    """
     columns = columns or receipt.columns
     other = [c for c in columns if c not in RECEIPT_KEY]
-    flags = _pending_flags(receipt.select(*RECEIPT_KEY, "ext_processed", *other), other)
-    return flags.select(*RECEIPT_KEY, *[F.col(f"_row.{c}").alias(c) for c in other])
+    rows = (receipt.filter(F.col("ext_processed") == OPEN).select(*RECEIPT_KEY, *other)
+            .join(pending_keys(receipt), RECEIPT_KEY, "left_semi"))
+    if not other:
+        return rows.distinct()
+    picked = rows.groupBy(*RECEIPT_KEY).agg(F.min(F.struct(*other)).alias("_row"))
+    return picked.select(*RECEIPT_KEY, *[F.col(f"_row.{c}").alias(c) for c in other])
 
 
 def semi_join(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:

@@ -119,9 +119,9 @@ def _marks(receipt: DataFrame, receipt_item: DataFrame, excise_mark: DataFrame,
     marks = excise_mark.filter(F.col("source") == source).select("cash_id", "id", "egais_barcode")
     if not keep_null:
         marks = marks.filter(F.col("egais_barcode").isNotNull())
-    return (marks.distinct()
-            .join(_batch_item_stores(receipt, receipt_item), RECEIPT_KEY)
-            .select("store", "cash_id", "id", "egais_barcode", F.lit(0).cast("smallint").alias("deleted")))
+    return (marks.join(_batch_item_stores(receipt, receipt_item), RECEIPT_KEY)
+            .select("store", "cash_id", "id", "egais_barcode", F.lit(0).cast("smallint").alias("deleted"))
+            .distinct())
 
 
 def excise_marks_legacy(receipt: DataFrame, receipt_item: DataFrame, excise_mark: DataFrame) -> DataFrame:
@@ -151,7 +151,7 @@ def item_excise_facts(receipt: DataFrame, receipt_item: DataFrame, excise_mark:
     """Batch excise stamps re-keyed for the back office by business key and item position."""
     marks = (excise_marks(receipt, receipt_item, excise_mark, till_register)
              .filter(F.col("egais_barcode").isNotNull()).select("cash_id", "id", "store", "egais_barcode"))
-    items = receipt_item.select("cash_id", "id", "receipt_header", "position").dropDuplicates(RECEIPT_KEY)
+    items = receipt_item.select("cash_id", "id", "receipt_header", "position")
     heads = (pending_headers(receipt, RECEIPT_KEY + ["cash_number", "shift_open", "local_number"])
              .withColumnRenamed("id", "receipt_header"))
     whole = "decimal(20,0)"

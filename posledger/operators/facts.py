@@ -28,20 +28,20 @@ def sale_facts(receipt: DataFrame, receipt_item: DataFrame) -> DataFrame:
     """Every counted item (type 0) of a pending receipt with the business key."""
     items = (receipt_item.filter(F.col("type") == COUNTED_ITEM_TYPE)
              .select("cash_id", F.col("id").alias("item_id"), "receipt_header",
-                     F.col("real_amount").alias("total"))
-             .distinct())
+                     F.col("real_amount").alias("total")))
     return (items.join(_batch_headers(receipt), ["cash_id", "receipt_header"])
-            .select("cash_id", "item_id", *BUSINESS_KEY, "total"))
+            .select("cash_id", "item_id", *BUSINESS_KEY, "total")
+            .distinct())
 
 
 def payment_facts(receipt: DataFrame, receipt_payment: DataFrame) -> DataFrame:
     """Every counted tender (cash, card, certificate) of a pending receipt."""
     pays = (receipt_payment.filter(F.col("type").isin(*PAID_TYPES))
             .select("cash_id", F.col("id").alias("payment_id"), "receipt_header",
-                    F.col("amount").alias("paid"))
-            .distinct())
+                    F.col("amount").alias("paid")))
     return (pays.join(_batch_headers(receipt), ["cash_id", "receipt_header"])
-            .select("cash_id", "payment_id", *BUSINESS_KEY, "paid"))
+            .select("cash_id", "payment_id", *BUSINESS_KEY, "paid")
+            .distinct())
 
 
 def ledger(sales: DataFrame, payments: DataFrame) -> DataFrame:
@@ -55,22 +55,18 @@ def ledger(sales: DataFrame, payments: DataFrame) -> DataFrame:
 def item_discount_facts(receipt: DataFrame, receipt_item: DataFrame,
                         receipt_item_discount: DataFrame, receipt_discounts: DataFrame) -> DataFrame:
     """Item discounts of the batch with the receipt discount's name, card and campaign."""
-    from posledger.operators.extract import batch_item_discounts
-
-    disc = batch_item_discounts(receipt, receipt_item, receipt_item_discount)
-    items = (receipt_item.select("cash_id", F.col("id").alias("receipt_item"), "receipt_header", "position")
-             .dropDuplicates(["cash_id", "receipt_item"]))
     heads = _batch_headers(receipt)
-    rdisc = (receipt_discounts.select("cash_id", F.col("id").alias("receipt_discount"), "name",
-                                      "card_number", "advertising_campaign_id")
-             .dropDuplicates(["cash_id", "receipt_discount"]))
-    return (disc.select("cash_id", F.col("id").alias("discount_id"), "receipt_item",
-                        "receipt_discount", F.col("increment").alias("amount"))
-            .join(items, ["cash_id", "receipt_item"])
-            .join(heads, ["cash_id", "receipt_header"])
-            .join(rdisc, ["cash_id", "receipt_discount"])
+    items = (receipt_item.select("cash_id", F.col("id").alias("receipt_item"), "receipt_header", "position")
+             .join(heads, ["cash_id", "receipt_header"]))
+    disc = (receipt_item_discount.select("cash_id", F.col("id").alias("discount_id"), "receipt_item",
+                                         "receipt_discount", F.col("increment").alias("amount"))
+            .join(items, ["cash_id", "receipt_item"]))
+    rdisc = receipt_discounts.select("cash_id", F.col("id").alias("receipt_discount"), "name",
+                                     "card_number", "advertising_campaign_id")
+    return (disc.join(rdisc, ["cash_id", "receipt_discount"])
             .select("cash_id", "discount_id", *BUSINESS_KEY, "position", "name", "card_number",
-                    "advertising_campaign_id", "amount"))
+                    "advertising_campaign_id", "amount")
+            .distinct())
 
 
 def receipt_discount_facts(item_discounts: DataFrame, receipt_item_discount: DataFrame) -> DataFrame:
