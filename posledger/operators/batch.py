@@ -6,10 +6,10 @@ rows, and a key can land twice, once pending and once already imported; such a k
 is not pending.
 
 In steady state the pending receipts are a small, recent slice of a long history.
-The batch is therefore found from the ``ext_processed = 0`` rows alone (a filter
-pushed to the scan), and the imported history is only probed with a semi-join
-against those keys, which AQE broadcasts when they are small; the history is never
-grouped or shuffled as a whole.
+The batch is therefore found from the ``ext_processed = 0`` rows (a filter pushed
+to the scan); the imported history is only probed with a semi-join against those
+keys, which AQE broadcasts when they are small, so the history is never grouped or
+shuffled as a whole.
 """
 
 from __future__ import annotations
@@ -23,27 +23,35 @@ from posledger.sources.tables import Tables
 OPEN, IMPORTED = 0, 1
 
 
+def _pending(receipt: DataFrame, other: list[str]) -> DataFrame:
+    """Pending keys with one open row's ``other`` columns (``_row``), in one aggregate.
+
+    The open rows are tagged 0; imported rows are tagged 1 only for keys that also
+    have open rows (a semi-join probing the open keys). One group-by over that small
+    union decides each key; a key with several differing open rows takes its
+    smallest row.
+    """
+    open_rows = receipt.filter(F.col("ext_processed") == OPEN).select(*RECEIPT_KEY, *other)
+    done = (receipt.filter(F.col("ext_processed") == IMPORTED).select(*RECEIPT_KEY)
+            .join(open_rows.select(*RECEIPT_KEY), RECEIPT_KEY, "left_semi"))
+    tagged = (open_rows.withColumn("_done", F.lit(0))
+              .unionByName(done.withColumn("_done", F.lit(1)), allowMissingColumns=True))
+    aggs = [F.max("_done").alias("_done")]
+    if other:
+        aggs.append(F.min(F.when(F.col("_done") == 0, F.struct(*other))).alias("_row"))
+    return tagged.groupBy(*RECEIPT_KEY).agg(*aggs).filter(F.col("_done") == 0)
+
+
 def pending_keys(receipt: DataFrame) -> DataFrame:
     """Keys ``(cash_id, id)`` of receipts that are not yet imported."""
-    fresh = receipt.filter(F.col("ext_processed") == OPEN).select(*RECEIPT_KEY).distinct()
-    done = receipt.filter(F.col("ext_processed") == IMPORTED).select(*RECEIPT_KEY).join(fresh, RECEIPT_KEY,
-                                                                                          "left_semi")
-    return fresh.join(done, RECEIPT_KEY, "left_anti")
+    return _pending(receipt, []).select(*RECEIPT_KEY)
 
 
 def pending_headers(receipt: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per pending receipt key with the given receipt columns (all by default).
-
-    A key carrying several differing pending rows takes its smallest row, so the
-    choice is deterministic.
-    """
+    """One row per pending receipt key with the given receipt columns (all by default)."""
     columns = columns or receipt.columns
     other = [c for c in columns if c not in RECEIPT_KEY]
-    rows = (receipt.filter(F.col("ext_processed") == OPEN).select(*RECEIPT_KEY, *other)
-            .join(pending_keys(receipt), RECEIPT_KEY, "left_semi"))
-    if not other:
-        return rows.distinct()
-    picked = rows.groupBy(*RECEIPT_KEY).agg(F.min(F.struct(*other)).alias("_row"))
+    picked = _pending(receipt, other)
     return picked.select(*RECEIPT_KEY, *[F.col(f"_row.{c}").alias(c) for c in other])
 
 

@@ -52,3 +52,10 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of one job."""
     return f"{shared_folder(spark)}/posledger/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared
+    folder, so that later uses read the stored rows instead of inlining its plan."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
