@@ -56,18 +56,23 @@ def _frozen(store: JobStore, batch_id: int) -> tuple[DataFrame, DataFrame]:
 
 
 def snapshot_facts(view: TillView, store: JobStore) -> DataFrame:
-    """Overwrite the four inspection tables with the batch's facts; returns their counts."""
-    idf = item_discount_facts(view.receipt, view.receipt_item, view.receipt_item_discount, view.receipt_discounts)
-    sets = {
-        "sale_facts": sale_facts(view.receipt, view.receipt_item),
-        "payment_facts": payment_facts(view.receipt, view.receipt_payment),
-        "item_discount_facts": idf,
-        "receipt_discount_facts": receipt_discount_facts(idf, view.receipt_item_discount),
+    """Overwrite the four inspection tables with the batch's facts; returns their counts.
+
+    Receipt-level discount facts are summed from the stored item-level copy.
+    """
+    stored = {
+        "sale_facts": store.overwrite(sale_facts(view.receipt, view.receipt_item), "snapshots/sale_facts"),
+        "payment_facts": store.overwrite(payment_facts(view.receipt, view.receipt_payment),
+                                         "snapshots/payment_facts"),
     }
+    idf = store.overwrite(item_discount_facts(view.receipt, view.receipt_item, view.receipt_item_discount,
+                                              view.receipt_discounts), "snapshots/item_discount_facts")
+    stored["item_discount_facts"] = idf
+    stored["receipt_discount_facts"] = store.overwrite(
+        receipt_discount_facts(idf, view.receipt_item_discount), "snapshots/receipt_discount_facts")
     counts = None
-    for name, df in sets.items():
-        stored = store.overwrite(df, f"snapshots/{name}")
-        part = stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+    for name, df in stored.items():
+        part = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         counts = part if counts is None else counts.unionByName(part)
     return counts
 
