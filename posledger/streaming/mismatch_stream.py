@@ -1,11 +1,11 @@
 """Keep the set of mismatched business keys current while receipts stream in.
 
-Each increment names the business keys its receipts carry; those keys are judged
+Each increment names the business keys its receipts carry; those keys are checked
 again over the receipt, item and payment tables as they stand, and their rows are
 written to a keyed log (one ``batch_id=`` partition per increment, so a replayed
 increment overwrites itself). The current result is the newest row of every key
 that still differs. A key whose receipts arrive in different increments is always
-judged on all of them.
+checked on all of them.
 """
 
 from __future__ import annotations
@@ -33,23 +33,23 @@ def _null_safe_semi(df: DataFrame, keys: DataFrame, cols: list[str]) -> DataFram
     return df.join(k, cond, "left_semi")
 
 
-def judge_keys(receipt: DataFrame, receipt_item: DataFrame, receipt_payment: DataFrame,
-               touched: DataFrame) -> DataFrame:
+def recheck_keys(receipt: DataFrame, receipt_item: DataFrame, receipt_payment: DataFrame,
+                 touched: DataFrame) -> DataFrame:
     """Totals of the touched business keys over all their receipts as they stand."""
     bk = receipt.select("cash_id", "id", "cash_number", F.col("shift_open").alias("z_number"),
                         F.col("local_number").alias("check_number"))
     keys = _null_safe_semi(bk, touched, BUSINESS_KEY).select(*RECEIPT_KEY).distinct()
     subset = receipt.join(keys, RECEIPT_KEY, "left_semi")
-    judged = receipt_mismatches_all(ledger(sale_facts(subset, receipt_item), payment_facts(subset, receipt_payment)))
+    totals = receipt_mismatches_all(ledger(sale_facts(subset, receipt_item), payment_facts(subset, receipt_payment)))
     present = touched.select(*BUSINESS_KEY).distinct()
-    return (present.alias("p").join(judged.alias("j"),
+    return (present.alias("p").join(totals.alias("j"),
                                     [F.col(f"p.{c}").eqNullSafe(F.col(f"j.{c}")) for c in BUSINESS_KEY], "left")
             .select(*[F.col(f"p.{c}") for c in BUSINESS_KEY], F.col("j.total"), F.col("j.paid")))
 
 
 def current_mismatches(store: JobStore) -> DataFrame:
-    """The result table: newest judgement of every key that still differs."""
-    log = store.read("judged")
+    """The result table: newest check of every key that still differs."""
+    log = store.read("checked")
     if log is None:
         return store.spark.createDataFrame(
             [], "cash_number int, z_number bigint, check_number bigint, total decimal(29,2), paid decimal(29,2)")
@@ -69,7 +69,7 @@ def mismatch_stream(spark: SparkSession, receipt_source: str, tables: Callable[[
         touched = df.select("cash_number", F.col("shift_open").alias("z_number"),
                             F.col("local_number").alias("check_number")).distinct()
         t = tables()
-        store.write_batch(judge_keys(t.receipt, t.receipt_item, t.receipt_payment, touched), "judged", batch_id)
+        store.write_batch(recheck_keys(t.receipt, t.receipt_item, t.receipt_payment, touched), "checked", batch_id)
 
     stream = spark.readStream.schema(schema).parquet(receipt_source)
     return start_stream(stream, increment, store.path("_checkpoint"), trigger or {"availableNow": True})
