@@ -14,6 +14,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 
     AQE re-plans joins and coalesces partitions at run time and splits skewed join
     partitions; a receipt-level job has no fixed skew-free key, so AQE is always on.
+    On a cluster, set ``shuffle_partitions`` high (about the shuffled bytes over
+    256 MB) and let AQE coalesce the small stages.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -24,6 +26,7 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256m")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.parquet.inferTimestampNTZ.enabled", "true"))
     if shuffle_partitions:
@@ -34,13 +37,17 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job state.
 
-    Taken from ``spark.checkpoint.dir``. Only when the session names none (a local
-    run or a test) is a fresh folder made and registered as the checkpoint folder.
+    Taken from ``spark.checkpoint.dir``. Only a local session that names none (a
+    local run or a test) gets a fresh folder of its own; a cluster session without
+    the setting is refused, since a machine-local folder would not survive the loss
+    of an executor.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         folder = tempfile.mkdtemp(prefix="posledger-")
         spark.conf.set("spark.checkpoint.dir", folder)
         spark.sparkContext.setCheckpointDir(folder)
