@@ -199,6 +199,23 @@ def hash_credentials(df: DataFrame, table: str, digest=None) -> DataFrame:
                        for c in df.columns])
 
 
+# Constant that, when '1', keeps a stored business date instead of the current time.
+KEEP_DATE_CONSTANT = "Data_Time_From_File"
+
+
+def business_date(state: DataFrame, constants: DataFrame, now) -> DataFrame:
+    """The export's run date: the stored date when one is stored and the constant
+    ``Data_Time_From_File`` is '1', else ``now``. ``now`` is an argument, so a rerun
+    decides the same date. One aggregate over both inputs, no join."""
+    keep = (F.col("code") == KEEP_DATE_CONSTANT) & (F.col("value") == "1")
+    stacked = (state.select(F.col("date").alias("_stored"), F.lit(None).cast("boolean").alias("_keep"))
+               .unionByName(constants.select(F.lit(None).cast(state.schema["date"].dataType).alias("_stored"),
+                                             keep.alias("_keep"))))
+    chosen = stacked.agg(F.max("_stored").alias("_stored"), F.max("_keep").alias("_keep"))
+    return chosen.select(F.when(F.col("_keep") & F.col("_stored").isNotNull(), F.col("_stored"))
+                         .otherwise(F.lit(now).cast(state.schema["date"].dataType)).alias("date"))
+
+
 def _literal(field: T.StructField) -> Column:
     col = F.col(field.name)
     dt = field.dataType

@@ -5,6 +5,7 @@ import tempfile
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from posledger.operators import publish
@@ -168,3 +169,15 @@ def test_stored_master_upsert_is_idempotent(spark):
     again = sorted(tuple(r) for r in upsert_stored_master(spark, feed, target).collect())
     assert [r[:2] for r in first] == [(5, 1), (6, 2)]
     assert again == first
+
+
+@pytest.mark.parametrize("stored, flag, want_stored", [
+    (True, "1", True), (True, "0", False), (False, "1", False), (True, None, False)])
+def test_business_date(spark, stored, flag, want_stored):
+    now = datetime(2026, 3, 1, 12, 0, 0)
+    day = datetime(2026, 2, 27, 0, 0, 0)
+    state = spark.createDataFrame([(day,)] if stored else [], "date timestamp_ntz")
+    consts = [("Other", "1")] + ([("Data_Time_From_File", flag)] if flag is not None else [])
+    constants = spark.createDataFrame(consts, "code string, value string")
+    got = publish.business_date(state, constants, now).collect()
+    assert len(got) == 1 and got[0].date == (day if want_stored else now)

@@ -98,3 +98,22 @@ def test_export_stream_equals_one_batch(spark, data_dir):
     once = export_batch(spark, tables.goods_change, tables.till_register, mailbox,
                         tempfile.mkdtemp(prefix="ebatch-"))
     assert sorted_rows(job.line_tables().collect()) == sorted_rows(once.collect())
+
+
+def test_retry_timer_runs_without_new_input(spark, data_dir):
+    import time
+    tables = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    target = tempfile.mkdtemp(prefix="iretry-")
+    job = ImportStream(spark, os.path.join(target, "no-files-yet"), lambda: TillView.of(tables), target)
+    query = job.start_retry("1 second")
+    try:
+        deadline = time.time() + 240
+        while time.time() < deadline:
+            log = JobStore(spark, target).read("batch_log")
+            if log is not None and log.filter(F.col("stage") == "done").count() > 0:
+                break
+            time.sleep(2)
+    finally:
+        query.stop()
+    outcomes = job.outcomes()
+    assert outcomes.filter(F.col("outcome") == "posted").count() > 0
