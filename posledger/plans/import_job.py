@@ -28,7 +28,7 @@ from posledger.operators.orders import link_online_orders
 from posledger.operators.posting import close_shifts, post_receipts
 from posledger.plans.reconcile_job import key_totals, null_safe_join, reconcile
 from posledger.plans.state import JobStore, replaced_by_key
-from posledger.plans.views import TillView, batch_view, current_view
+from posledger.plans.views import TillView, batch_slice, current_view
 from posledger.session import run_folder
 from posledger.sources.sinks import stage_table
 from posledger.sources.tables import Tables
@@ -94,7 +94,7 @@ def import_batch(spark: SparkSession, landed: TillView, target: str, store_id: i
         keys, shift_plan = frozen
     else:
         keys, shift_plan = _frozen(store, batch_id)
-    bview = batch_view(view, keys)
+    bview = view.with_tables(receipt=store.write_batch(batch_slice(view.receipt, keys), "batch_slice", batch_id))
 
     snapshot_facts(bview, store)
     _, repaired = reconcile(bview, store, batch_id)
