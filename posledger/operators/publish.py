@@ -31,7 +31,7 @@ CREDENTIALS_COLUMN = "password"
 MAX_STATEMENT_CHARS = 320000
 # Text handled by one ordering task of the statement builder, in characters.
 CHARS_PER_BUCKET = 64 * 1024 * 1024
-# Largest number of full-reload lines expanded inline per article.
+# Largest number of full-reload lines expanded inline per article; more are joined in sets.
 MAX_FULL_LINES = 10000
 
 BACKSLASH = chr(92)
@@ -97,12 +97,14 @@ def export_payload(goods_change: DataFrame, till_register: DataFrame,
     return line_rows(per_line, articles)
 
 
-def line_rows(per_line: DataFrame, articles: DataFrame) -> DataFrame:
+def line_rows(per_line: DataFrame, articles: DataFrame, max_inline: int = MAX_FULL_LINES) -> DataFrame:
     """Rows of each line from ``(line_id, item_id, full)``: for a line with any full
     change every article, otherwise the articles changed on it.
 
-    The few full-reload lines are expanded inline on each article row (no join and
-    no shuffle); their number is checked before it is expanded.
+    Up to ``max_inline`` full-reload lines are expanded inline on each article row (no
+    join and no shuffle). With more, the lines are hashed into sets of about
+    ``max_inline`` each; every article row is repeated once per set and joined to its
+    set by set number, then the set is exploded. The output is the same either way.
     """
     modes = (per_line.groupBy("line_id")
              .agg(F.when(F.max(F.col("full").cast("int")) == 1, "full").otherwise("update").alias("mode")))
@@ -110,17 +112,22 @@ def line_rows(per_line: DataFrame, articles: DataFrame) -> DataFrame:
     updates = (per_line.select("line_id", "item_id").distinct()
                .join(modes.filter(F.col("mode") == "update"), "line_id")
                .join(articles, "item_id"))
-    full_lines = [r["line_id"] for r in modes.filter(F.col("mode") == "full").select("line_id")
-                  .limit(MAX_FULL_LINES + 1).collect()]
-    if len(full_lines) > MAX_FULL_LINES:
-        raise ValueError(f"more than {MAX_FULL_LINES} lines ask for a full reload in one publish")
+    full = modes.filter(F.col("mode") == "full").select("line_id")
+    full_lines = [r["line_id"] for r in full.limit(max_inline + 1).collect()]
     cols = ["line_id", "mode", "item_id", *ARTICLE_COLUMNS]
     out = updates.select(*cols)
-    if full_lines:
-        fulls = (articles.withColumn("line_id", F.explode(F.array(*[F.lit(x) for x in full_lines])))
-                 .withColumn("mode", F.lit("full")))
-        out = out.unionByName(fulls.select(*cols))
-    return out
+    if not full_lines:
+        return out
+    if len(full_lines) <= max_inline:
+        expanded = articles.withColumn("line_id", F.explode(F.array(*[F.lit(x) for x in full_lines])))
+    else:
+        sets = -(-full.count() // max_inline)
+        line_sets = (full.groupBy(F.pmod(F.xxhash64("line_id"), F.lit(sets)).cast("int").alias("_set"))
+                     .agg(F.collect_list("line_id").alias("_lines")))
+        expanded = (articles.withColumn("_set", F.explode(F.sequence(F.lit(0), F.lit(sets - 1))))
+                    .join(line_sets, "_set")
+                    .withColumn("line_id", F.explode("_lines")))
+    return out.unionByName(expanded.withColumn("mode", F.lit("full")).select(*cols))
 
 
 def publish_columns(df: DataFrame, table: str = TABLE_WITH_INTERNAL_COLUMNS) -> DataFrame:

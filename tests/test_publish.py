@@ -70,6 +70,17 @@ def test_payload_full_and_update_lines(spark):
     assert published.columns[-1] == "deleted"
 
 
+def test_many_full_lines_joined_in_sets_equal_inline(spark):
+    per_line = spark.createDataFrame([(line, item, line % 3 != 0) for line in range(1, 30) for item in (5, 6)]
+                                     + [(40, 7, False), (41, 8, True)], "line_id int, item_id bigint, full boolean")
+    changes = spark.createDataFrame([_change(i, 101, i) for i in (5, 6, 7, 8, 9)], CHANGES)
+    articles = publish.merge_goods_changes(changes)
+    inline = publish.line_rows(per_line, articles)
+    in_sets = publish.line_rows(per_line, articles, max_inline=4)
+    assert sorted(map(tuple, in_sets.collect())) == sorted(map(tuple, inline.collect()))
+    assert inline.filter(F.col("mode") == "full").count() == 21 * 5
+
+
 def test_newest_image_does_not_depend_on_split(spark):
     feed = [_change(1, 101, 5, price="1.0000", at=datetime(2026, 1, 5)),
             _change(2, 101, 5, price="3.0000", at=datetime(2026, 1, 4)),
