@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from posledger.keys import RECEIPT_KEY
 from posledger.operators import extract, facts, orders
-from posledger.operators.batch import PENDING_KEYS_CTE, pending_headers, pending_shifts
+from posledger.operators.batch import PENDING_KEYS_CTE, batch_slice, pending_headers, pending_keys, pending_shifts
 from posledger.operators.extract import BATCH_SHIFTS_SQL
 from posledger.operators.facts import PAYMENT_FACTS_SQL
 from posledger.operators.topology import active_lines, register_lines, register_names
+from posledger.session import materialize
 from posledger.sources.tables import Tables
 
 SUM_TYPE = "decimal(30,4)"
@@ -39,19 +40,24 @@ def batch_counts(staged: dict[str, DataFrame]) -> DataFrame:
 
 
 def staged_sets(t: Tables) -> dict[str, DataFrame]:
-    """The eleven sets one import stages, by name."""
+    """The eleven sets one import stages, by name.
+
+    Pending receipts are decided once: the batch's slice of the receipt history is
+    stored, and every set reads that slice instead of rescanning all receipts.
+    """
+    receipt = materialize(batch_slice(t.receipt, pending_keys(t.receipt)))
     return {
-        "batch_receipts": extract.batch_receipts(t.receipt),
-        "batch_shifts": extract.batch_shifts(t.receipt, t.cash_shift),
-        "batch_items": extract.batch_items(t.receipt, t.receipt_item),
-        "batch_payments": extract.batch_payments(t.receipt, t.receipt_payment),
-        "batch_item_discounts": extract.batch_item_discounts(t.receipt, t.receipt_item, t.receipt_item_discount),
-        "batch_receipt_discounts": extract.batch_receipt_discounts(t.receipt, t.receipt_discounts),
-        "batch_item_taxes": extract.batch_item_taxes(t.receipt, t.receipt_item, t.receipt_item_tax),
-        "excise_marks": extract.excise_marks(t.receipt, t.receipt_item, t.excise_mark, t.till_register),
-        "order_receipts": orders.order_receipts(t.receipt, t.receipt_item, t.item_property, t.web_order),
-        "sale_facts": facts.sale_facts(t.receipt, t.receipt_item),
-        "payment_facts": facts.payment_facts(t.receipt, t.receipt_payment),
+        "batch_receipts": extract.batch_receipts(receipt),
+        "batch_shifts": extract.batch_shifts(receipt, t.cash_shift),
+        "batch_items": extract.batch_items(receipt, t.receipt_item),
+        "batch_payments": extract.batch_payments(receipt, t.receipt_payment),
+        "batch_item_discounts": extract.batch_item_discounts(receipt, t.receipt_item, t.receipt_item_discount),
+        "batch_receipt_discounts": extract.batch_receipt_discounts(receipt, t.receipt_discounts),
+        "batch_item_taxes": extract.batch_item_taxes(receipt, t.receipt_item, t.receipt_item_tax),
+        "excise_marks": extract.excise_marks(receipt, t.receipt_item, t.excise_mark, t.till_register),
+        "order_receipts": orders.order_receipts(receipt, t.receipt_item, t.item_property, t.web_order),
+        "sale_facts": facts.sale_facts(receipt, t.receipt_item),
+        "payment_facts": facts.payment_facts(receipt, t.receipt_payment),
     }
 
 

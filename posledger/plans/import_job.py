@@ -21,14 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posledger.keys import BUSINESS_KEY, RECEIPT_KEY
-from posledger.operators.batch import pending_headers, pending_keys, semi_join
+from posledger.operators.batch import batch_slice, pending_headers, pending_keys, semi_join
 from posledger.operators.extract import batch_receipts
 from posledger.operators.facts import item_discount_facts, payment_facts, receipt_discount_facts, sale_facts
 from posledger.operators.orders import link_online_orders
 from posledger.operators.posting import close_shifts, post_receipts
 from posledger.plans.reconcile_job import key_totals, null_safe_join, reconcile
 from posledger.plans.state import JobStore, replaced_by_key
-from posledger.plans.views import TillView, batch_slice, current_view
+from posledger.plans.views import TillView, current_view
 from posledger.session import run_folder
 from posledger.sources.sinks import stage_table
 from posledger.sources.tables import Tables
