@@ -52,6 +52,25 @@ def ledger(sales: DataFrame, payments: DataFrame) -> DataFrame:
                                          F.col("paid").cast(MONEY).alias("paid"))))
 
 
+def batch_ledger(receipt: DataFrame, receipt_item: DataFrame, receipt_payment: DataFrame) -> DataFrame:
+    """``ledger(sale_facts(...), payment_facts(...))`` with the pending headers decided once.
+
+    Counted items and tenders are stacked first and joined to the headers in one join;
+    duplicate child rows are dropped per side, as in the two fact sets.
+    """
+    zero = F.lit(0).cast(MONEY)
+    items = (receipt_item.filter(F.col("type") == COUNTED_ITEM_TYPE)
+             .select("cash_id", "receipt_header", F.lit(0).alias("_side"), F.col("id").alias("_child"),
+                     F.col("real_amount").cast(MONEY).alias("total"), zero.alias("paid")))
+    pays = (receipt_payment.filter(F.col("type").isin(*PAID_TYPES))
+            .select("cash_id", "receipt_header", F.lit(1).alias("_side"), F.col("id").alias("_child"),
+                    zero.alias("total"), F.col("amount").cast(MONEY).alias("paid")))
+    return (items.unionByName(pays).join(_batch_headers(receipt), ["cash_id", "receipt_header"])
+            .select("cash_id", "_side", "_child", *BUSINESS_KEY, "total", "paid")
+            .distinct()
+            .select(*BUSINESS_KEY, "total", "paid"))
+
+
 def item_discount_facts(receipt: DataFrame, receipt_item: DataFrame,
                         receipt_item_discount: DataFrame, receipt_discounts: DataFrame) -> DataFrame:
     """Item discounts of the batch with the receipt discount's name, card and campaign."""
@@ -142,7 +161,7 @@ def run_payment_facts(spark, base):
 
 def run_ledger(spark, base):
     t = Tables(spark, base)
-    return ledger(sale_facts(t.receipt, t.receipt_item), payment_facts(t.receipt, t.receipt_payment))
+    return batch_ledger(t.receipt, t.receipt_item, t.receipt_payment)
 
 
 def run_item_discount_facts(spark, base):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posledger.keys import BUSINESS_KEY, RECEIPT_KEY
-from posledger.operators.facts import ledger, payment_facts, sale_facts
+from posledger.operators.facts import batch_ledger
 from posledger.plans.reconcile_job import receipt_mismatches_all
 from posledger.plans.state import JobStore
 from posledger.session import run_folder
@@ -40,7 +40,7 @@ def recheck_keys(receipt: DataFrame, receipt_item: DataFrame, receipt_payment: D
                         F.col("local_number").alias("check_number"))
     keys = _null_safe_semi(bk, touched, BUSINESS_KEY).select(*RECEIPT_KEY).distinct()
     subset = receipt.join(keys, RECEIPT_KEY, "left_semi")
-    totals = receipt_mismatches_all(ledger(sale_facts(subset, receipt_item), payment_facts(subset, receipt_payment)))
+    totals = receipt_mismatches_all(batch_ledger(subset, receipt_item, receipt_payment))
     present = touched.select(*BUSINESS_KEY).distinct()
     return (present.alias("p").join(totals.alias("j"),
                                     [F.col(f"p.{c}").eqNullSafe(F.col(f"j.{c}")) for c in BUSINESS_KEY], "left")
