@@ -5,6 +5,9 @@ import os
 import pytest
 
 from posledger.operators import extract, facts, orders, publish, reconcile, reports
+from posledger.operators.batch import batch_slice, pending_keys
+from posledger.sources.tables import Tables
+from tests.helpers import sorted_rows
 
 QUERIES = [reconcile.run_receipt_mismatches, reconcile.run_allocate_cents, reconcile.run_latest_receipts,
            extract.run_batch_receipts, extract.run_excise_marks, facts.run_receipt_discount_facts,
@@ -33,3 +36,30 @@ def test_flagship_scans_only_what_it_needs(spark, data_dir):
     assert "PushedFilters: [IsNotNull(type), EqualTo(type,0)" in text
     item_scan = [line for line in text.splitlines() if "receipt_item.parquet" in line][0]
     assert "seller_name" not in item_scan and "real_amount" in item_scan
+
+
+def _staged(t, receipt):
+    return {
+        "batch_receipts": extract.batch_receipts(receipt),
+        "batch_shifts": extract.batch_shifts(receipt, t.cash_shift),
+        "batch_items": extract.batch_items(receipt, t.receipt_item),
+        "batch_payments": extract.batch_payments(receipt, t.receipt_payment),
+        "batch_item_discounts": extract.batch_item_discounts(receipt, t.receipt_item, t.receipt_item_discount),
+        "batch_receipt_discounts": extract.batch_receipt_discounts(receipt, t.receipt_discounts),
+        "batch_item_taxes": extract.batch_item_taxes(receipt, t.receipt_item, t.receipt_item_tax),
+        "excise_marks": extract.excise_marks(receipt, t.receipt_item, t.excise_mark, t.till_register),
+        "order_receipts": orders.order_receipts(receipt, t.receipt_item, t.item_property, t.web_order),
+        "ledger": facts.batch_ledger(receipt, t.receipt_item, t.receipt_payment),
+        "mismatches": reconcile.receipt_mismatches(facts.batch_ledger(receipt, t.receipt_item, t.receipt_payment)),
+        "chosen": reconcile.latest_receipts(
+            reconcile.receipt_mismatches(facts.batch_ledger(receipt, t.receipt_item, t.receipt_payment)), receipt),
+    }
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_batch_slice_gives_the_same_sets_as_the_whole_history(spark, data_dir, folder):
+    t = Tables(spark, os.path.join(data_dir, folder))
+    sliced = batch_slice(t.receipt, pending_keys(t.receipt))
+    whole, part = _staged(t, t.receipt), _staged(t, sliced)
+    for name in whole:
+        assert sorted_rows(part[name].collect()) == sorted_rows(whole[name].collect()), name
