@@ -16,6 +16,10 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     partitions; a receipt-level job has no fixed skew-free key, so AQE is always on.
     On a cluster, set ``shuffle_partitions`` high (about the shuffled bytes over
     256 MB) and let AQE coalesce the small stages.
+
+    Runtime Bloom filters stay on: pending-key detection joins the imported history to
+    the few open keys, and the filter built from the open keys drops most of the
+    history before it is shuffled.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -27,6 +31,7 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256m")
+               .config("spark.sql.optimizer.runtime.bloomFilter.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.parquet.inferTimestampNTZ.enabled", "true"))
     if shuffle_partitions:

@@ -38,6 +38,27 @@ def test_flagship_scans_only_what_it_needs(spark, data_dir):
     assert "seller_name" not in item_scan and "real_amount" in item_scan
 
 
+def test_history_is_filtered_by_the_open_keys_before_its_shuffle(spark, data_dir):
+    # Stand in for a history too large to broadcast: no broadcast joins, and the Bloom
+    # filter applies to any scan size.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+                "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        df = reconcile.run_receipt_mismatches(spark, os.path.join(data_dir, "sf0.01"))
+        df.write.format("noop").mode("overwrite").save()
+        assert "might_contain" in _plan(df)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def _staged(t, receipt):
     return {
         "batch_receipts": extract.batch_receipts(receipt),
