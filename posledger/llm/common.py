@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -64,3 +66,24 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         held.append(table.slice(last))
     if held:
         yield pa.concat_tables(held)
+
+
+def packed_rows(arrays: dict[str, np.ndarray], buckets: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket with the bytes of its part of each array; ``buckets`` is sorted."""
+    at = runs(buckets)
+    columns = {n: pa.array([v[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary()) for n, v in arrays.items()}
+    return pa.record_batch({"bucket": pa.array(buckets[at[:-1]], pa.int64()), **columns})
+
+
+def unpacked_rows(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    """The joined array that ``packed_rows`` cut into the rows of ``table``."""
+    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+
+
+def save_arrays(folder: str, name: str, **arrays: np.ndarray) -> None:
+    """Write arrays so that a repeated or a second attempt of a task replaces equal files whole."""
+    for part, values in arrays.items():
+        made = f"{folder}/{uuid.uuid4().hex}"
+        with open(made, "wb") as out:
+            np.save(out, values)
+        os.replace(made, f"{folder}/{part}-{name}.npy")

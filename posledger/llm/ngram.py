@@ -11,7 +11,6 @@ driver holds only a few totals.
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -23,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posledger.llm.common import documents, fold, runs, utf8
+from posledger.llm.common import documents, fold, packed_rows, runs, save_arrays, unpacked_rows, utf8
 from posledger.session import run_folder
 
 START, END = np.uint64(1), np.uint64(2)
@@ -61,17 +60,6 @@ class Layout:
         return _bucket(np.where(common, first + second % SPREAD, first), self.buckets)
 
 
-def _packed(names: dict[str, np.ndarray], buckets: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket with the bytes of its part of each array; ``buckets`` is sorted."""
-    at = runs(buckets)
-    columns = {n: pa.array([v[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary()) for n, v in names.items()}
-    return pa.record_batch({"bucket": pa.array(buckets[at[:-1]], pa.int64()), **columns})
-
-
-def _unpacked(table: pa.Table, name: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-
-
 def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct sorted keys, and the sums of their values."""
     order = np.argsort(keys)
@@ -80,15 +68,6 @@ def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[at], *[np.add.reduceat(v[order].astype(np.int64), at) if len(at) else v.astype(np.int64) for v in values]
 
 
-def _saved(folder: str, name: str, **arrays: np.ndarray) -> None:
-    """Write arrays so that a repeated or a second attempt of a task replaces equal files whole."""
-    for part, values in arrays.items():
-        made = f"{folder}/{uuid.uuid4().hex}"
-        with open(made, "wb") as out:
-            np.save(out, values)
-        os.replace(made, f"{folder}/{part}-{name}.npy")
-
-
 def _count_pairs(docs: DataFrame, text_col: str, layout: Layout) -> DataFrame:
     def flush(texts: list[np.ndarray]) -> pa.RecordBatch:
         second = np.concatenate(texts)
@@ -102,8 +81,8 @@ def _count_pairs(docs: DataFrame, text_col: str, layout: Layout) -> DataFrame:
         # the first word is sent once for all its pairs in a bucket
         at_word = np.union1d(runs(first), runs(bucket))
         sizes, of_word = np.diff(at_word), bucket[at_word[:-1]]
-        pairs = _packed({"second": second[order], "n": n[order].astype(np.uint32)}, bucket)
-        firsts = _packed({"first": first[at_word[:-1]], "size": sizes.astype(np.uint32)}, of_word)
+        pairs = packed_rows({"second": second[order], "n": n[order].astype(np.uint32)}, bucket)
+        firsts = packed_rows({"first": first[at_word[:-1]], "size": sizes.astype(np.uint32)}, of_word)
         return pa.record_batch([*pairs.columns, *firsts.columns[1:]], ["bucket", "second", "n", "first", "size"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,14 +103,14 @@ def _count_pairs(docs: DataFrame, text_col: str, layout: Layout) -> DataFrame:
 def _save_pairs(folder: str, buckets: int):
     """Merge the pairs of a bucket, save them, and report on their words to the words' buckets."""
     def save(table: pa.Table) -> pa.Table:
-        first = np.repeat(_unpacked(table, "first", np.uint64), _unpacked(table, "size", np.uint32))
-        second, n = _unpacked(table, "second", np.uint64), _unpacked(table, "n", np.uint32)
+        first = np.repeat(unpacked_rows(table, "first", np.uint64), unpacked_rows(table, "size", np.uint32))
+        second, n = unpacked_rows(table, "second", np.uint64), unpacked_rows(table, "n", np.uint32)
         keys = _pair(first, second)
         order = np.argsort(keys)
         at = runs(keys[order])[:-1]
         n = np.add.reduceat(n[order].astype(np.int64), at)
         first, second, keys = first[order[at]], second[order[at]], keys[order[at]]
-        _saved(folder, str(table.column("bucket")[0].as_py()), pair=keys, pair_n=n.astype(np.uint32))
+        save_arrays(folder, str(table.column("bucket")[0].as_py()), pair=keys, pair_n=n.astype(np.uint32))
         one = np.ones(len(n), np.int64)
         after = _summed(first, n, n == 1, n == 2, n > 2)  # how often other words follow
         before = _summed(second, n, one)  # how often the word occurs, and after how many words
@@ -139,7 +118,7 @@ def _save_pairs(folder: str, buckets: int):
         for kind, (key, *sums) in enumerate((after, before)):
             bucket = _bucket(key, buckets)
             order = np.argsort(bucket, kind="stable")
-            rows = _packed({"word": key[order], **{f"v{i}": v[order].astype(np.uint32) for i, v in enumerate(sums)}}, bucket[order])
+            rows = packed_rows({"word": key[order], **{f"v{i}": v[order].astype(np.uint32) for i, v in enumerate(sums)}}, bucket[order])
             report.append(pa.Table.from_batches([rows]).append_column("kind", pa.array([kind] * len(rows))))
         times = np.bincount(np.minimum(n, 5), minlength=6)[1:5].astype(np.int64)
         # totals travel with the first row
@@ -156,9 +135,9 @@ def _save_words(folder: str):
         sums = []
         for k, count in ((0, 4), (1, 2)):
             own = table.filter(pa.array(kind == k))
-            sums.append(_summed(_unpacked(own, "word", np.uint64), *[_unpacked(own, f"v{i}", np.uint32) for i in range(count)]))
+            sums.append(_summed(unpacked_rows(own, "word", np.uint64), *[unpacked_rows(own, f"v{i}", np.uint32) for i in range(count)]))
         (first, *follow), (word, n, contexts) = sums
-        _saved(folder, name, first=first, follow=np.stack(follow, 1), word=word, word_n=np.stack([n, contexts], 1))
+        save_arrays(folder, name, first=first, follow=np.stack(follow, 1), word=word, word_n=np.stack([n, contexts], 1))
         pairs = sum((np.frombuffer(t, np.int64) for t in table.column("times").to_pylist() if t), np.zeros(4, np.int64))
         times = np.bincount(np.minimum(contexts, 5), minlength=6)[1:5]
         return pa.table({"tokens": [int(n.sum())], "words": [len(word)], "pairs": [int(contexts.sum())],

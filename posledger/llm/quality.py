@@ -208,6 +208,13 @@ def apply_quality_rules(docs: DataFrame, rules: list[list[Condition]], text_col:
             .withColumn("rule", rejecting_rule(rules)).withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()))
 
 
+def without_low_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without those that fail the base checks or meet a rule learned from ``labels``."""
+    rules = learn_quality_rules(docs, labels, id_col, text_col)
+    rows = docs.select(F.struct(*docs.columns).alias("_document"), F.col(text_col).alias("_text"))
+    return apply_quality_rules(rows, rules, "_text").where("kept").select("_document.*")
+
+
 def run_quality_rules(spark: SparkSession, base: str) -> DataFrame:
     docs = documents(spark, base)
     rules = learn_quality_rules(docs, read_table(spark, base, "labels"))

@@ -182,9 +182,11 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     Rows that repeat both id and text are reduced to one. A document without an id stays,
     unless another such row has its text.
     """
-    groups = near_duplicates(docs, id_col, text_col, shingle_words, max_distance)
+    groups = stored(near_duplicates(docs, id_col, text_col, shingle_words, max_distance), "groups")
     copies = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(copies, id_col, "left_anti").dropDuplicates([id_col, text_col])
+    left = docs.join(copies, id_col, "left_anti").select(*docs.columns)
+    repeated = groups.groupBy(id_col).count().where("count > 1")
+    return left if repeated.isEmpty() else left.dropDuplicates([id_col, text_col])
 
 
 def run_near_duplicates(spark: SparkSession, base: str) -> DataFrame:

@@ -16,13 +16,14 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import exp, log
+from math import log
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from posledger.llm.common import WHITE_SPACE, documents, fold, utf8
 from posledger.sources.tables import read_table
@@ -152,9 +153,6 @@ class ToxicityModel:
                 total += weight - self.other
         return total
 
-    def probability(self, evidence: float) -> float:
-        return 1 / (1 + exp(-min(max(self.slope * evidence + self.intercept, -500), 500)))
-
 
 def letter_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """Letter trigram counts over all texts: one number for each of the 28^3 trigrams."""
@@ -246,22 +244,28 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
     stems, other = stem_weights(labelled)
     model = ToxicityModel(LetterModel(letter_counts(docs, text_col)), stems, other)
-    rows = _with_evidence(labelled, model, "id", "text", "toxic").select("toxic", "evidence").collect()
+    rows = _with_evidence(labelled, model, "text", "toxic").collect()
     if rows:
         toxic, evidence = np.array(rows, float).T
         model.slope, model.intercept = _calibrated(evidence, toxic)
     return model
 
 
-def _with_evidence(docs: DataFrame, model: ToxicityModel, id_col: str, text_col: str, *more: str) -> DataFrame:
+def _with_evidence(docs: DataFrame, model: ToxicityModel, text_col: str, *kept: str) -> DataFrame:
+    """The columns ``kept`` of ``docs`` and the evidence of each text."""
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = model.scanner()
         for batch in batches:
             found = [model.evidence(text, scanner) for text in utf8(batch.column(0))]
-            yield pa.record_batch([*batch.columns[1:], pa.array(found, pa.float64())], [id_col, *more, "evidence"])
+            yield pa.record_batch([*batch.columns[1:], pa.array(found, pa.float64())], [*kept, "evidence"])
+
+    schema = T.StructType([docs.schema[c] for c in kept]).add("evidence", "double")
+    return docs.select(text_col, *kept).mapInArrow(weigh, schema)
 
-    kinds = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in (id_col, *more))
-    return docs.select(text_col, id_col, *more).mapInArrow(weigh, f"{kinds}, evidence double")
+
+def _score(model: ToxicityModel) -> Column:
+    curve = F.greatest(F.lit(-500.0), F.least(F.lit(500.0), F.col("evidence") * model.slope + model.intercept))
+    return 1 / (1 + F.exp(-curve))
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -270,15 +274,15 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id
     Null and empty texts get the score of a text without telling words. Repeated rows and rows
     without an id are scored like any other; other columns are ignored.
     """
-    curve = F.greatest(F.lit(-500.0), F.least(F.lit(500.0), F.col("evidence") * model.slope + model.intercept))
-    return _with_evidence(docs, model, id_col, text_col).select(id_col, (1 / (1 + F.exp(-curve))).alias("score"))
+    return _with_evidence(docs, model, text_col, id_col).select(id_col, _score(model).alias("score"))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
-    """``docs`` without those that score ``threshold`` or more; rows without an id stay."""
-    scores = toxicity_scores(docs, learn_toxicity(docs, labels, id_col, text_col), id_col, text_col)
-    return docs.join(scores.where(F.col("score") >= threshold).select(id_col), id_col, "left_anti")
+    """``docs`` without those that score ``threshold`` or more; the labels teach the model."""
+    model = learn_toxicity(docs, labels, id_col, text_col)
+    rows = docs.select(F.struct(*docs.columns).alias("document"), F.col(text_col).alias("text"))
+    return _with_evidence(rows, model, "text", "document").where(_score(model) < threshold).select("document.*")
 
 
 def run_toxicity(spark: SparkSession, base: str) -> DataFrame:
