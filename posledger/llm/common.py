@@ -40,6 +40,13 @@ def utf8(column: pa.ChunkedArray | pa.Array) -> list[bytes]:
     return [b or b"" for b in column.cast(pa.binary()).to_pylist()]
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in smaller batches, so that a worker unpacks few texts at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def runs(keys: np.ndarray) -> np.ndarray:
     """Where each run of equal neighbours starts, and the length of ``keys`` at the end."""
     if not len(keys):

@@ -22,13 +22,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posledger.llm.common import documents, fold, packed_rows, runs, save_arrays, unpacked_rows, utf8
+from posledger.llm.common import documents, fold, in_parts, packed_rows, runs, save_arrays, unpacked_rows, utf8
 from posledger.session import run_folder
 
 START, END = np.uint64(1), np.uint64(2)
 MIX = np.uint64(0x9E3779B97F4A7C15)  # odd, so that multiplying loses nothing
 TOKENS_PER_BUCKET = 1_500_000
-TOKENS_AT_ONCE = 2_000_000
+TOKENS_AT_ONCE = 1_500_000
 SPREAD = np.uint64(64)
 #: Words above this share of a sample of texts are spread; any choice gives the same model.
 FREQUENT_SHARE, SAMPLE_TEXTS = 0.002, 500
@@ -87,7 +87,7 @@ def _count_pairs(docs: DataFrame, text_col: str, layout: Layout) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for batch in batches:
+        for batch in in_parts(batches):
             for text in utf8(batch.column(0)):
                 held.append(words(text))
                 size += len(held[-1])
@@ -239,7 +239,7 @@ def score_texts(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text
     columns are ignored.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             held, start = [], 0
             texts = utf8(batch.column(1))
             for i, text in enumerate(texts, 1):

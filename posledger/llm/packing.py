@@ -21,13 +21,12 @@ from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posledger.llm.common import documents, stored
+from posledger.llm.common import documents, in_parts, stored
 
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 2
@@ -53,7 +52,7 @@ def _ids(path: str, text: str) -> bytes:
     return np.array(_encoding(path).encode_ordinary(text), "<u4").tobytes()
 
 
-@lru_cache(400_000)
+@lru_cache(200_000)
 def _word_ids(path: str, word: str) -> bytes:
     return _ids(path, " " + word)
 
@@ -74,7 +73,7 @@ def pieces(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "
     documents are cut; the first piece is then the one that may be shorter."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([END_OF_TEXT], "<u4").tobytes()
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = []
             for i, text in enumerate(batch.column(1).to_pylist()):
                 ids = token_ids(text or "", path) + end
@@ -85,6 +84,7 @@ def pieces(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "
             own, piece, start, length, crc = np.array(rows, np.int64).reshape(-1, 5).T
             yield pa.record_batch([batch.column(0).take(pa.array(own)), pa.array(piece.astype(np.int32)), pa.array(start),
                                    pa.array(length), pa.array(crc)], ["id", "piece", "start", "length", "ids_crc32"])
+        _word_ids.cache_clear()  # Spark keeps idle workers
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), text_col).mapInArrow(
@@ -131,15 +131,15 @@ def pack(docs: DataFrame, path: str | None = None, id_col: str = "doc_id", text_
     cut = stored(pieces(docs, path or tokenizer_path(), id_col, text_col, size), "pieces")
     groups = cut.count() // PIECES_PER_GROUP + 1
 
-    def place(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["length", "ids_crc32", "id", "piece"], ascending=[False, True, True, True])
-        sequence, group["offset"] = sum_of_squares(group["length"].to_numpy(), size)
-        group["sequence_id"] = group.pop("part") * (1 << 32) + sequence
-        return group
+    def place(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("length", "descending"), ("ids_crc32", "ascending"), ("id", "ascending"), ("piece", "ascending")])
+        sequence, offset = sum_of_squares(group.column("length").to_numpy(), size)
+        numbers = group.column("part").to_numpy() * (1 << 32) + sequence
+        return group.drop_columns("part").append_column("sequence_id", pa.array(numbers)).append_column("offset", pa.array(offset))
 
     part = F.pmod(F.xxhash64("id", "piece", "ids_crc32"), F.lit(groups)).alias("part")
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in cut.schema)
-    placed = cut.select("*", part).groupBy("part").applyInPandas(place, f"{kinds}, sequence_id long, offset long")
+    placed = cut.select("*", part).groupBy("part").applyInArrow(place, f"{kinds}, sequence_id long, offset long")
     return placed.withColumnRenamed("id", id_col)
 
 

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posledger.llm.common import documents, runs, stored, utf8, whole_groups
+from posledger.llm.common import documents, in_parts, runs, stored, utf8, whole_groups
 from posledger.llm.components import connected_components
 
 SEED = 42
@@ -144,7 +144,7 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 3) -> DataFrame:
 
 def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             prints = np.array([fingerprint(t, shingle_words) for t in utf8(batch.column(1))], np.uint64)
             yield pa.record_batch([batch.column(0), pa.array(prints.view(np.int64))], ["id", "print"])
 

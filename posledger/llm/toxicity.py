@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from posledger.llm.common import WHITE_SPACE, documents, fold, utf8
+from posledger.llm.common import WHITE_SPACE, documents, fold, in_parts, utf8
 from posledger.sources.tables import read_table
 
 #: What a written character may stand for, besides itself.
@@ -158,7 +158,7 @@ def letter_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """Letter trigram counts over all texts: one number for each of the 28^3 trigrams."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(LETTERS ** 3, np.int64)
-        for batch in batches:
+        for batch in in_parts(batches):
             for text in utf8(batch.column(0)):
                 code = _LETTER[np.frombuffer(b"  " + text + b" ", np.uint8)]
                 counts += np.bincount((code[:-2] * LETTERS + code[1:-1]) * LETTERS + code[2:], minlength=len(counts))
@@ -182,24 +182,23 @@ def stem_weights(labelled: DataFrame, max_stems: int = 1000, min_ratio: float =
     reaches ``min_evidence``. Of stems that begin alike, that with the most evidence is used.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part, words, texts = batch.slice(at, 200), (Counter(), Counter()), Counter()
-                for text, toxic in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    # a word that one text repeats without end says no more than a few of it
-                    own = {w: min(n, 3) for w, n in Counter(WORD.findall((text or "").lower())).items()}
-                    stems = Counter({"": sum(own.values())})
-                    for word, n in own.items():
-                        for size in STEM_LENGTHS:
-                            if size <= len(word):
-                                stems[word[:size]] += n
-                    words[toxic].update(stems)
-                    if toxic:
-                        texts.update(stems.keys())
-                stems = list({*words[0], *words[1]})
-                yield pa.record_batch({"stem": pa.array(stems), "toxic": pa.array([words[1][s] for s in stems], pa.int64()),
-                                       "clean": pa.array([words[0][s] for s in stems], pa.int64()),
-                                       "texts": pa.array([texts[s] for s in stems], pa.int64())})
+        for batch in in_parts(batches, 200):
+            words, texts = (Counter(), Counter()), Counter()
+            for text, toxic in zip(*[column.to_pylist() for column in batch.columns]):
+                # a word that one text repeats without end says no more than a few of it
+                own = {w: min(n, 3) for w, n in Counter(WORD.findall((text or "").lower())).items()}
+                stems = Counter({"": sum(own.values())})
+                for word, n in own.items():
+                    for size in STEM_LENGTHS:
+                        if size <= len(word):
+                            stems[word[:size]] += n
+                words[toxic].update(stems)
+                if toxic:
+                    texts.update(stems.keys())
+            stems = list({*words[0], *words[1]})
+            yield pa.record_batch({"stem": pa.array(stems), "toxic": pa.array([words[1][s] for s in stems], pa.int64()),
+                                   "clean": pa.array([words[0][s] for s in stems], pa.int64()),
+                                   "texts": pa.array([texts[s] for s in stems], pa.int64())})
 
     counts = (labelled.select("text", "toxic").mapInArrow(count, "stem string, toxic long, clean long, texts long")
               .groupBy("stem").agg(*[F.sum(c).alias(c) for c in ("toxic", "clean", "texts")]))
@@ -255,7 +254,7 @@ def _with_evidence(docs: DataFrame, model: ToxicityModel, text_col: str, *kept:
     """The columns ``kept`` of ``docs`` and the evidence of each text."""
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = model.scanner()
-        for batch in batches:
+        for batch in in_parts(batches):
             found = [model.evidence(text, scanner) for text in utf8(batch.column(0))]
             yield pa.record_batch([*batch.columns[1:], pa.array(found, pa.float64())], [*kept, "evidence"])
 
