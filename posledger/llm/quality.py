@@ -103,7 +103,9 @@ def labelled_cells(stats: DataFrame, low: Column, key: Column, bins: int = 32) -
     cuts = []
     for i in range(len(FEATURES)):
         seen = sorted(r[i] for r in rows)
-        cuts.append(sorted({seen[len(seen) * k // bins] for k in range(1, bins)} if seen else set()))
+        # quantiles, and where each kind of rows begins and ends
+        ends = [v for kind in (True, False) if (own := [r[i] for r in rows if r["low"] == kind]) for v in (min(own), max(own) + 1)]
+        cuts.append(sorted({*ends, *(seen[len(seen) * k // bins] for k in range(1, bins) if seen)}))
     cells = [(tuple(bisect_right(cuts[i], r[i]) for i in range(len(FEATURES))), r["low"], r["apart"], r["count"])
              for r in rows]
     return cuts, cells
