@@ -37,6 +37,7 @@ MAX_FULL_LINES = 10000
 BACKSLASH = chr(92)
 
 STATE_READY, STATE_BUSY, STATE_UNKNOWN = "ready", "busy", "unknown"
+STATE_SKIPPED = "skipped"
 PROGRESS_CLAIMED, PROGRESS_DELIVERED = 1, 2
 
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posledger.operators.publish import (DEFAULT_MANAGER_ID, PROGRESS_CLAIMED, TABLE_WITH_INTERNAL_COLUMNS, changed_registers,
+from posledger.operators.publish import (DEFAULT_MANAGER_ID, PROGRESS_CLAIMED, STATE_READY, STATE_SKIPPED, TABLE_WITH_INTERNAL_COLUMNS, changed_registers,
                                          commit_changes, emit_signals, export_payload, item_audit,
                                          publish_columns, publish_modes, ready_lines, register_progress,
                                          route_lines)
@@ -45,16 +45,20 @@ def export_batch(spark: SparkSession, goods_change: DataFrame, till_register: Da
     if changed.isEmpty():
         empty = export_payload(goods_change, till_register, manager_id, master).limit(0)
         return publish_columns(empty, TABLE_WITH_INTERNAL_COLUMNS)
-    routed = store.overwrite(route_lines(changed.select("line_id"), till_register, mailbox), "routes")
+    routes = route_lines(changed.select("line_id"), till_register, mailbox)
+    if TABLE_WITH_INTERNAL_COLUMNS in skip:  # nothing is published, so nothing may be signalled or retired
+        routes = routes.withColumn("state", F.when(F.col("state") == STATE_READY, STATE_SKIPPED).otherwise(F.col("state")))
+    routed = store.overwrite(routes, "routes")
     modes = publish_modes(goods_change, till_register, manager_id)
     payload = export_payload(goods_change, till_register, manager_id, master)
     ready = [r["line_id"] for r in ready_lines(routed).collect()]
     published = publish_columns(payload, TABLE_WITH_INTERNAL_COLUMNS)
-    if TABLE_WITH_INTERNAL_COLUMNS not in skip:
-        replace_table(published, store.path(f"lines/{TABLE_WITH_INTERNAL_COLUMNS}"), ready)
+    # computed once; everything below reads the stored rows
+    result = store.overwrite(published.join(ready_lines(routed), "line_id", "left_semi").select(*published.columns), "published")
+    if ready:
+        replace_table(result, store.path(f"lines/{TABLE_WITH_INTERNAL_COLUMNS}"), ready)
     store.overwrite(emit_signals(mailbox, routed, modes), "mailbox")
     progress = store.write_batch(register_progress(changed, routed), "progress_after_signal", 1)
     store.overwrite(commit_changes(goods_change, progress), "pending_changes")
-    result = published.filter(F.col("line_id").isin(ready))
     store.overwrite(item_audit(result), "audit")
-    return store.overwrite(result, "published")
+    return result

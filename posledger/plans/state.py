@@ -52,6 +52,22 @@ class JobStore:
         df.write.mode("overwrite").parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
+    def write_version(self, df: DataFrame, name: str, version: int) -> DataFrame:
+        """Store ``df`` as a version of table ``name`` and then log it, so that a version without
+        rows is a version too, and one that was not finished is none."""
+        written = self.write_batch(df, name, version)
+        (self.spark.createDataFrame([(version,)], "version long").coalesce(1)
+         .write.mode("append").parquet(self.path(f"{name}_versions")))
+        return written
+
+    def latest(self, name: str) -> tuple[int, DataFrame | None]:
+        """The number and the rows of the newest version of ``name``; ``(0, None)`` before the first."""
+        log = self.read(f"{name}_versions")
+        if log is None:
+            return 0, None
+        version = int(log.agg(F.max("version")).first()[0])
+        return version, self.spark.read.parquet(f"{self.path(name)}/batch_id={version}")
+
     def append_log(self, batch_id: int, stage: str) -> None:
         row = self.spark.createDataFrame([(batch_id, stage)], "batch_id long, stage string")
         row.write.mode("append").parquet(self.path("batch_log"))

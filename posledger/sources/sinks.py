@@ -34,7 +34,7 @@ def replace_table(payload: DataFrame, target: str, ready: list, line_col: str =
     rows = payload.filter(F.col(line_col).isin(ready)).select(line_col, *body)
     if not ready:
         return existing if existing is not None else rows
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.hint("rebalance", line_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(line_col).parquet(target))
     filled = {r[line_col] for r in rows.select(line_col).distinct().collect()}
     for line in ready:

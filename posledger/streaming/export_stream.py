@@ -30,49 +30,51 @@ PUBLISHED_SCHEMA = ("line_id int, mode string, item_id bigint, item string, name
 
 class ExportStream:
     def __init__(self, spark: SparkSession, change_source: str, till_register: Callable[[], DataFrame],
-                 mailbox: Callable[[], DataFrame], target: str, manager_id: int = 1):
+                 mailbox: Callable[[], DataFrame], target: str, manager_id: int = 1,
+                 send: Callable[[DataFrame], None] | None = None):
+        """``till_register()`` and ``mailbox()`` give these tables as they stand at each publish;
+        ``send`` stores the mailboxes after it, so that lines with a new signal count as busy."""
         self.spark, self.source, self.target = spark, change_source, target
-        self.till_register, self.mailbox, self.manager_id = till_register, mailbox, manager_id
+        self.till_register, self.mailbox, self.manager_id, self.send = till_register, mailbox, manager_id, send
         self.store = JobStore(spark, target)
         self.lock = threading.Lock()
 
-    def _latest(self, name: str) -> DataFrame | None:
-        log = self.store.read(name)
-        if log is None:
-            return None
-        top = log.agg(F.max("batch_id")).collect()[0][0]
-        return log.filter(F.col("batch_id") == top).drop("batch_id")
+    def _publish(self) -> None:
+        """Export the newest backlog and store what is left of it as the next one.
 
-    def _next_version(self) -> int:
-        log = self.store.read("backlog")
-        return 1 if log is None else int(log.agg(F.max("batch_id")).collect()[0][0]) + 1
-
-    def _publish(self, version: int) -> None:
-        """Export the whole backlog; retire what was delivered (new backlog version)."""
-        backlog = self._latest("backlog")
+        The export of a backlog is logged once it is finished. After a stop between publishing
+        and retiring, the next run only retires.
+        """
+        version, backlog = self.store.latest("backlog")
         if backlog is None or backlog.isEmpty():
             return
-        run_root = self.store.path(f"runs/batch_id={version}")
-        published = export_batch(self.spark, backlog, self.till_register(), self.mailbox(), run_root,
-                                 self.manager_id, master=self._latest("master"))
-        self.store.write_batch(published, "published", version)
-        remaining = JobStore(self.spark, run_root).read("pending_changes")
-        if remaining is not None:
-            kept = backlog.join(remaining.select("change_id"), "change_id", "left_semi")
-            self.store.write_batch(kept, "backlog", version + 1)
-
-    def _increment(self, df: DataFrame, _batch_id: int) -> None:
+        run = JobStore(self.spark, self.store.path(f"runs/batch_id={version}"))
+        if self.store.latest("published")[0] < version:
+            published = export_batch(self.spark, backlog, self.till_register(), self.mailbox(), run.root,
+                                     self.manager_id, master=self.store.latest("master")[1])
+            signals = run.read("mailbox")
+            if self.send is not None and signals is not None:
+                self.send(signals)
+            self.store.write_version(published, "published", version)
+        remaining = run.read("pending_changes")
+        kept = backlog if remaining is None else backlog.join(remaining.select("change_id"), "change_id", "left_semi")
+        self.store.write_version(kept.select(*backlog.columns), "backlog", version + 1)
+
+    def _increment(self, df: DataFrame, increment: int) -> None:
+        """Add the changes of an increment to the backlog, unless an earlier try did, and publish."""
         with self.lock:
-            version = self._next_version()
-            backlog = self._latest("backlog")
-            incoming = df.dropDuplicates(["change_id"])
-            merged = incoming if backlog is None else backlog.unionByName(incoming).dropDuplicates(["change_id"])
-            self.store.write_batch(merged, "backlog", version)
-            cols = ["item_id", "change_id", "changed_at", *ARTICLE_COLUMNS]
-            master = self._latest("master")
-            base = incoming.select(*cols) if master is None else master.select(*cols)
-            self.store.write_batch(upsert_master(base, incoming), "master", version)
-            self._publish(version)
+            taken = self.store.latest("increment")[0]
+            if increment + 1 > taken:
+                version, backlog = self.store.latest("backlog")
+                incoming = df.dropDuplicates(["change_id"])
+                cols = ["item_id", "change_id", "changed_at", *ARTICLE_COLUMNS]
+                master_version, master = self.store.latest("master")
+                base = incoming.select(*cols) if master is None else master.select(*cols)
+                self.store.write_version(upsert_master(base, incoming), "master", master_version + 1)
+                merged = incoming if backlog is None else backlog.unionByName(incoming).dropDuplicates(["change_id"])
+                self.store.write_version(merged, "backlog", version + 1)
+                self.store.write_version(incoming.select("change_id").limit(0), "increment", increment + 1)
+            self._publish()
 
     def start(self, schema, trigger: dict | None = None):
         stream = self.spark.readStream.schema(schema).parquet(self.source)
@@ -82,15 +84,12 @@ class ExportStream:
     def retry_once(self) -> None:
         """One timer tick: publish the backlog again with the mailboxes as they stand."""
         with self.lock:
-            self._publish(self._next_version())
+            self._publish()
 
     def start_retry(self, interval: str = "30 seconds"):
-        return Ticker(self.spark, self._publish_tick, self.lock, self.store.path("_retry_checkpoint"),
+        return Ticker(self.spark, self._publish, self.lock, self.store.path("_retry_checkpoint"),
                       interval).start()
 
-    def _publish_tick(self) -> None:
-        self._publish(self._next_version())
-
     def line_tables(self) -> DataFrame:
         """What the ready lines' items tables hold once everything is delivered.
 
@@ -99,7 +98,7 @@ class ExportStream:
         the rows one export over the whole feed would publish to the same lines.
         """
         log = self.store.read("published")
-        master = self._latest("master")
+        master = self.store.latest("master")[1]
         if log is None or master is None:
             return self.spark.createDataFrame([], PUBLISHED_SCHEMA)
         delivered = log.select("line_id", "item_id", (F.col("mode") == "full").alias("full"))

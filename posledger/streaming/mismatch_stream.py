@@ -1,11 +1,8 @@
 """Keep the set of mismatched business keys current while receipts stream in.
 
-Each increment names the business keys its receipts carry; those keys are checked
-again over the receipt, item and payment tables as they stand, and their rows are
-written to a keyed log (one ``batch_id=`` partition per increment, so a replayed
-increment overwrites itself). The current result is the newest row of every key
-that still differs. A key whose receipts arrive in different increments is always
-checked on all of them.
+Items and payments land apart from their receipts, so a key can start or stop to differ without a
+new receipt. Each increment, and each tick of a timer, therefore checks all pending keys over the
+tables as they stand and stores the outcome as the newest version of the result.
 """
 
 from __future__ import annotations
@@ -13,66 +10,37 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from posledger.keys import BUSINESS_KEY, RECEIPT_KEY
 from posledger.operators.facts import batch_ledger
-from posledger.plans.reconcile_job import receipt_mismatches_all
+from posledger.operators.reconcile import receipt_mismatches
 from posledger.plans.state import JobStore
 from posledger.session import run_folder
 from posledger.sources.tables import Tables
 from posledger.streaming.common import landed_glob, start_stream
 
 
-def _null_safe_semi(df: DataFrame, keys: DataFrame, cols: list[str]) -> DataFrame:
-    k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in cols]).distinct()
-    cond = None
-    for c in cols:
-        part = df[c].eqNullSafe(k[f"_k_{c}"])
-        cond = part if cond is None else cond & part
-    return df.join(k, cond, "left_semi")
-
-
-def recheck_keys(receipt: DataFrame, receipt_item: DataFrame, receipt_payment: DataFrame,
-                 touched: DataFrame) -> DataFrame:
-    """Totals of the touched business keys over all their receipts as they stand."""
-    bk = receipt.select("cash_id", "id", "cash_number", F.col("shift_open").alias("z_number"),
-                        F.col("local_number").alias("check_number"))
-    keys = _null_safe_semi(bk, touched, BUSINESS_KEY).select(*RECEIPT_KEY).distinct()
-    subset = receipt.join(keys, RECEIPT_KEY, "left_semi")
-    totals = receipt_mismatches_all(batch_ledger(subset, receipt_item, receipt_payment))
-    present = touched.select(*BUSINESS_KEY).distinct()
-    return (present.alias("p").join(totals.alias("j"),
-                                    [F.col(f"p.{c}").eqNullSafe(F.col(f"j.{c}")) for c in BUSINESS_KEY], "left")
-            .select(*[F.col(f"p.{c}") for c in BUSINESS_KEY], F.col("j.total"), F.col("j.paid")))
+def check_pending(store: JobStore, tables: Tables) -> None:
+    """Store the mismatches of all pending keys; also the work of a retry timer."""
+    found = receipt_mismatches(batch_ledger(tables.receipt, tables.receipt_item, tables.receipt_payment))
+    store.write_version(found, "checked", store.latest("checked")[0] + 1)
 
 
 def current_mismatches(store: JobStore) -> DataFrame:
-    """The result table: newest check of every key that still differs."""
-    log = store.read("checked")
-    if log is None:
+    """The newest result."""
+    found = store.latest("checked")[1]
+    if found is None:
         return store.spark.createDataFrame(
             [], "cash_number int, z_number bigint, check_number bigint, total decimal(29,2), paid decimal(29,2)")
-    best = (log.groupBy(*BUSINESS_KEY)
-            .agg(F.max(F.struct("batch_id", "total", "paid")).alias("_l")))
-    return (best.select(*BUSINESS_KEY, "_l.total", "_l.paid")
-            .filter(F.col("total").isNotNull() & (F.col("total") != F.col("paid"))))
+    return found
 
 
 def mismatch_stream(spark: SparkSession, receipt_source: str, tables: Callable[[], Tables], target: str,
                     trigger: dict | None = None):
     """Start the stream; ``tables()`` gives the tables as they stand at each increment."""
     store = JobStore(spark, target)
-    schema = tables().receipt.schema
-
-    def increment(df: DataFrame, batch_id: int) -> None:
-        touched = df.select("cash_number", F.col("shift_open").alias("z_number"),
-                            F.col("local_number").alias("check_number")).distinct()
-        t = tables()
-        store.write_batch(recheck_keys(t.receipt, t.receipt_item, t.receipt_payment, touched), "checked", batch_id)
-
-    stream = spark.readStream.schema(schema).parquet(receipt_source)
-    return start_stream(stream, increment, store.path("_checkpoint"), trigger or {"availableNow": True})
+    stream = spark.readStream.schema(tables().receipt.schema).parquet(receipt_source)
+    return start_stream(stream, lambda _rows, _increment: check_pending(store, tables()), store.path("_checkpoint"),
+                        trigger or {"availableNow": True})
 
 
 def run_mismatch_stream(spark: SparkSession, base: str) -> DataFrame:

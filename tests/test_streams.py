@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from posledger.operators.facts import ledger, payment_facts, sale_facts
@@ -100,6 +101,68 @@ def test_export_stream_equals_one_batch(spark, data_dir):
     assert sorted_rows(job.line_tables().collect()) == sorted_rows(once.collect())
 
 
+def test_mismatch_stream_rechecks_when_payments_land_late(spark, data_dir):
+    tables = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    work = tempfile.mkdtemp(prefix="mlate-")
+    landing, files = os.path.join(work, "receipt"), _split(tables.receipt, "date", work)
+    os.makedirs(landing)
+    expected = receipt_mismatches(ledger(sale_facts(tables.receipt, tables.receipt_item),
+                                         payment_facts(tables.receipt, tables.receipt_payment)))
+    for n, path in enumerate(files):  # payments land with the last receipts only
+        _land(spark, path, landing, n)
+        payments = tables.receipt_payment if n == PARTS - 1 else tables.receipt_payment.limit(0)
+        now = TillView.of(tables).with_tables(receipt=spark.read.parquet(landing).drop("part"), receipt_payment=payments)
+        mismatch_stream(spark, landing, lambda now=now: now, os.path.join(work, "job")).awaitTermination()
+    got = current_mismatches(JobStore(spark, os.path.join(work, "job")))
+    assert sorted_rows(got.collect()) == sorted_rows(expected.collect())
+
+
+def test_export_stream_delivers_each_change_once(spark, data_dir):
+    tables = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    idle = spark.createDataFrame([], "line_id int, signal string, version int")  # no line is busy
+    sent = []
+    job = ExportStream(spark, "unused", lambda: tables.till_register, lambda: idle, tempfile.mkdtemp(prefix="eonce-"),
+                       send=lambda signals: sent.append(signals.count()))
+    job._increment(tables.goods_change, 0)
+    published = job.store.read("published").count()
+    assert published > 0 and len(sent) == 1 and sent[0] > 0
+    job.retry_once()
+    job.retry_once()
+    job._increment(tables.goods_change, 0)  # the same increment again, as after a stop
+    assert job.store.read("published").count() == published and len(sent) == 1
+
+
+def test_export_stream_resumes_between_publishing_and_retiring(spark, data_dir, monkeypatch):
+    tables = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    idle = spark.createDataFrame([], "line_id int, signal string, version int")
+    job = ExportStream(spark, "unused", lambda: tables.till_register, lambda: idle, tempfile.mkdtemp(prefix="estop-"))
+    whole = JobStore.write_version
+
+    def stops(self, df, name, version):
+        if name == "backlog" and version == 2:
+            raise RuntimeError("stopped for the test")
+        return whole(self, df, name, version)
+
+    monkeypatch.setattr(JobStore, "write_version", stops)
+    with pytest.raises(RuntimeError):
+        job._increment(tables.goods_change, 0)
+    published = job.store.read("published").count()
+    monkeypatch.setattr(JobStore, "write_version", whole)
+    job._increment(tables.goods_change, 0)
+    assert job.store.read("published").count() == published
+    assert job.store.latest("backlog")[1].count() < tables.goods_change.count()
+
+
+def test_skipped_items_keep_their_changes(spark, data_dir):
+    tables = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    idle = spark.createDataFrame([], "line_id int, signal string, version int")
+    target = tempfile.mkdtemp(prefix="eskip-")
+    assert export_batch(spark, tables.goods_change, tables.till_register, idle, target, skip=["items"]).count() == 0
+    store = JobStore(spark, target)
+    assert store.read("pending_changes").count() == tables.goods_change.select("change_id").distinct().count()
+    assert store.read("mailbox").count() == 0 and store.read("lines/items") is None
+
+
 def test_retry_timer_runs_without_new_input(spark, data_dir):
     import time
     tables = Tables(spark, os.path.join(data_dir, "sf0.001"))
