@@ -30,6 +30,8 @@ from posledger.llm.common import documents, in_parts, stored
 
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 2
+#: The one special token of the vocabulary; its id follows those of the merges, also where a text spells it out.
+SPECIAL_TOKEN = "<|endoftext|>"
 PIECES_PER_GROUP = 50_000
 #: How the byte-level BPE vocabulary splits text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -45,11 +47,12 @@ def tokenizer_path() -> str:
 def _encoding(path: str) -> tiktoken.Encoding:
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks,
+                             special_tokens={SPECIAL_TOKEN: len(ranks)})
 
 
 def _ids(path: str, text: str) -> bytes:
-    return np.array(_encoding(path).encode_ordinary(text), "<u4").tobytes()
+    return np.array(_encoding(path).encode(text, allowed_special="all"), "<u4").tobytes()
 
 
 @lru_cache(200_000)

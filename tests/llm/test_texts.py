@@ -199,8 +199,7 @@ def test_token_ids_match_the_tokenizer():
 
     from tokenizers import Tokenizer
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    whole.encode_special_tokens = True
-    for text in ["", " ", "a  b", " a b ", "it's\n\n ok", "x  y", "äöü 12,5 | --", "tab\t here", "a b\n", "<|endoftext|>", "\x1c a"]:
+    for text in ["", " ", "a  b", " a b ", "it's\n\n ok", "x  y", "äöü 12,5 | --", "tab\t here", "a b\n", "<|endoftext|>", "a <|endoftext|> b", "\x1c a"]:
         ids = np.frombuffer(packing.token_ids(text, packing.tokenizer_path()), "<u4").tolist()
         assert ids == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
