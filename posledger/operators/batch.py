@@ -60,6 +60,17 @@ def semi_join(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     return df.join(keys.select(*on), on, "left_semi").select(*df.columns)
 
 
+def of_open_receipts(child: DataFrame, receipt: DataFrame) -> DataFrame:
+    """Child rows whose receipt has an open row.
+
+    Both sides are filtered scans, so Spark can build a runtime Bloom filter from the open
+    receipts and drop the child's history before it is shuffled. The caller's own join on the
+    same key then decides which of these receipts are pending.
+    """
+    keys = receipt.filter(F.col("ext_processed") == OPEN).select("cash_id", F.col("id").alias("receipt_header"))
+    return semi_join(child, keys, ["cash_id", "receipt_header"])
+
+
 def pending_rows(receipt: DataFrame) -> DataFrame:
     """Every distinct receipt row of a pending key, all columns."""
     return semi_join(receipt, pending_keys(receipt), RECEIPT_KEY).distinct()

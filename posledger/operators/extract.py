@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from posledger.keys import RECEIPT_KEY
-from posledger.operators.batch import (PENDING_KEYS_CTE, is_pending_shift, pending_headers,
+from posledger.operators.batch import (PENDING_KEYS_CTE, is_pending_shift, of_open_receipts, pending_headers,
                                        pending_keys, pending_rows, semi_join)
 from posledger.operators.topology import latest_version
 from posledger.sources.tables import Tables
@@ -34,11 +34,16 @@ def batch_receipts(receipt: DataFrame) -> DataFrame:
                  .join(refs, RECEIPT_KEY, "left_semi")
                  .groupBy(*RECEIPT_KEY)
                  .agg(F.min(F.struct("shift_open", "local_number", "pos", "date")).alias("_o"))
-                 .select(F.col("cash_id").alias("link_cash_id"), F.col("id").alias("link_receipt"),
+                 .select(F.col("cash_id").alias("_cash"), F.col("id").alias("_receipt"),
                          F.col("_o.shift_open").alias("shift_ret"),
                          F.col("_o.local_number").alias("local_number_ret"),
                          F.col("_o.pos").alias("pos_ret"), F.col("_o.date").alias("date_ret")))
-    return rows.join(originals, ["link_cash_id", "link_receipt"], "left").select(
+    # Most receipts refer to no sale. Their null register never matches, and their own id beside it
+    # spreads them over all tasks.
+    linked = F.col("link_cash_id").isNotNull() & F.col("link_receipt").isNotNull()
+    keyed = (rows.withColumn("_cash", F.when(linked, F.col("link_cash_id")))
+             .withColumn("_receipt", F.when(linked, F.col("link_receipt")).otherwise(F.col("id"))))
+    return keyed.join(originals, ["_cash", "_receipt"], "left").select(
         *rows.columns, "shift_ret", "local_number_ret", "pos_ret", "date_ret")
 
 
@@ -53,16 +58,16 @@ def batch_logins(receipt: DataFrame, cash_shift: DataFrame, login: DataFrame) ->
 
 def batch_items(receipt: DataFrame, receipt_item: DataFrame) -> DataFrame:
     """All item rows of batch receipts, of every type."""
-    return semi_join(receipt_item, _batch_children_keys(receipt), ["cash_id", "receipt_header"]).distinct()
+    return semi_join(of_open_receipts(receipt_item, receipt), _batch_children_keys(receipt), ["cash_id", "receipt_header"]).distinct()
 
 
 def batch_payments(receipt: DataFrame, receipt_payment: DataFrame) -> DataFrame:
     """All payment rows of batch receipts, of every type."""
-    return semi_join(receipt_payment, _batch_children_keys(receipt), ["cash_id", "receipt_header"]).distinct()
+    return semi_join(of_open_receipts(receipt_payment, receipt), _batch_children_keys(receipt), ["cash_id", "receipt_header"]).distinct()
 
 
 def _batch_item_keys(receipt: DataFrame, receipt_item: DataFrame) -> DataFrame:
-    return (receipt_item.select("cash_id", "id", "receipt_header")
+    return (of_open_receipts(receipt_item.select("cash_id", "id", "receipt_header"), receipt)
             .join(_batch_children_keys(receipt), ["cash_id", "receipt_header"], "left_semi")
             .select("cash_id", "id"))
 
@@ -76,12 +81,13 @@ def batch_item_discounts(receipt: DataFrame, receipt_item: DataFrame,
 
 def batch_receipt_discounts(receipt: DataFrame, receipt_discounts: DataFrame) -> DataFrame:
     """Receipt-level discounts, cards and campaigns of batch receipts."""
-    return semi_join(receipt_discounts, _batch_children_keys(receipt), ["cash_id", "receipt_header"]).distinct()
+    return semi_join(of_open_receipts(receipt_discounts, receipt), _batch_children_keys(receipt), ["cash_id", "receipt_header"]).distinct()
 
 
 def batch_item_taxes(receipt: DataFrame, receipt_item: DataFrame, receipt_item_tax: DataFrame) -> DataFrame:
     """Tax name, percent and amount per item of batch receipts; equal taxes collapse."""
-    items = (receipt_item.select("cash_id", F.col("id").alias("item_id"), "receipt_header", "position", "item")
+    items = (of_open_receipts(receipt_item.select("cash_id", F.col("id").alias("item_id"), "receipt_header", "position",
+                                                  "item"), receipt)
              .join(_batch_children_keys(receipt), ["cash_id", "receipt_header"], "left_semi"))
     taxes = receipt_item_tax.select("cash_id", F.col("receipt_item").alias("item_id"), "name", "percent", "amount")
     return (items.join(taxes, ["cash_id", "item_id"])
@@ -109,7 +115,7 @@ def batch_shifts(receipt: DataFrame, cash_shift: DataFrame) -> DataFrame:
 def _batch_item_stores(receipt: DataFrame, receipt_item: DataFrame) -> DataFrame:
     """Items of batch receipts with their receipt's store: ``(cash_id, id, store)``."""
     heads = pending_headers(receipt, RECEIPT_KEY + ["store"]).withColumnRenamed("id", "receipt_header")
-    return (receipt_item.select("cash_id", "id", "receipt_header")
+    return (of_open_receipts(receipt_item.select("cash_id", "id", "receipt_header"), receipt)
             .join(heads, ["cash_id", "receipt_header"])
             .select("cash_id", "id", "store").distinct())
 
@@ -151,7 +157,7 @@ def item_excise_facts(receipt: DataFrame, receipt_item: DataFrame, excise_mark:
     """Batch excise stamps re-keyed for the back office by business key and item position."""
     marks = (excise_marks(receipt, receipt_item, excise_mark, till_register)
              .filter(F.col("egais_barcode").isNotNull()).select("cash_id", "id", "store", "egais_barcode"))
-    items = receipt_item.select("cash_id", "id", "receipt_header", "position")
+    items = of_open_receipts(receipt_item.select("cash_id", "id", "receipt_header", "position"), receipt)
     heads = (pending_headers(receipt, RECEIPT_KEY + ["cash_number", "shift_open", "local_number"])
              .withColumnRenamed("id", "receipt_header"))
     whole = "decimal(20,0)"

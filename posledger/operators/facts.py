@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from posledger.keys import BUSINESS_KEY, COUNTED_ITEM_TYPE, PAID_TYPES
-from posledger.operators.batch import PENDING_KEYS_CTE, receipt_business_keys
+from posledger.operators.batch import PENDING_KEYS_CTE, of_open_receipts, receipt_business_keys
 from posledger.sources.tables import Tables
 
 MONEY = "decimal(20,4)"
@@ -29,7 +29,7 @@ def sale_facts(receipt: DataFrame, receipt_item: DataFrame) -> DataFrame:
     items = (receipt_item.filter(F.col("type") == COUNTED_ITEM_TYPE)
              .select("cash_id", F.col("id").alias("item_id"), "receipt_header",
                      F.col("real_amount").alias("total")))
-    return (items.join(_batch_headers(receipt), ["cash_id", "receipt_header"])
+    return (of_open_receipts(items, receipt).join(_batch_headers(receipt), ["cash_id", "receipt_header"])
             .select("cash_id", "item_id", *BUSINESS_KEY, "total")
             .distinct())
 
@@ -39,7 +39,7 @@ def payment_facts(receipt: DataFrame, receipt_payment: DataFrame) -> DataFrame:
     pays = (receipt_payment.filter(F.col("type").isin(*PAID_TYPES))
             .select("cash_id", F.col("id").alias("payment_id"), "receipt_header",
                     F.col("amount").alias("paid")))
-    return (pays.join(_batch_headers(receipt), ["cash_id", "receipt_header"])
+    return (of_open_receipts(pays, receipt).join(_batch_headers(receipt), ["cash_id", "receipt_header"])
             .select("cash_id", "payment_id", *BUSINESS_KEY, "paid")
             .distinct())
 
@@ -65,7 +65,8 @@ def batch_ledger(receipt: DataFrame, receipt_item: DataFrame, receipt_payment: D
     pays = (receipt_payment.filter(F.col("type").isin(*PAID_TYPES))
             .select("cash_id", "receipt_header", F.lit(1).alias("_side"), F.col("id").alias("_child"),
                     zero.alias("total"), F.col("amount").cast(MONEY).alias("paid")))
-    return (items.unionByName(pays).join(_batch_headers(receipt), ["cash_id", "receipt_header"])
+    children = of_open_receipts(items, receipt).unionByName(of_open_receipts(pays, receipt))
+    return (children.join(_batch_headers(receipt), ["cash_id", "receipt_header"])
             .select("cash_id", "_side", "_child", *BUSINESS_KEY, "total", "paid")
             .distinct()
             .select(*BUSINESS_KEY, "total", "paid"))
@@ -75,7 +76,8 @@ def item_discount_facts(receipt: DataFrame, receipt_item: DataFrame,
                         receipt_item_discount: DataFrame, receipt_discounts: DataFrame) -> DataFrame:
     """Item discounts of the batch with the receipt discount's name, card and campaign."""
     heads = _batch_headers(receipt)
-    items = (receipt_item.select("cash_id", F.col("id").alias("receipt_item"), "receipt_header", "position")
+    items = (of_open_receipts(receipt_item.select("cash_id", F.col("id").alias("receipt_item"), "receipt_header",
+                                                  "position"), receipt)
              .join(heads, ["cash_id", "receipt_header"]))
     disc = (receipt_item_discount.select("cash_id", F.col("id").alias("discount_id"), "receipt_item",
                                          "receipt_discount", F.col("increment").alias("amount"))

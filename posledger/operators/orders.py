@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from posledger.functions.scalars import order_number
 from posledger.keys import RECEIPT_KEY
-from posledger.operators.batch import PENDING_KEYS_CTE, pending_headers
+from posledger.operators.batch import PENDING_KEYS_CTE, of_open_receipts, pending_headers
+from posledger.plans.state import JobStore, replaced_by_key
+from posledger.session import run_folder
 from posledger.sources.tables import Tables
 
 # Store whose orders a line links when the order table is empty.
@@ -40,7 +42,7 @@ def _order_hits(receipt: DataFrame, receipt_item: DataFrame, item_property: Data
     orders = orders.select(F.col("id").alias("value"), "deleted")
     props = (item_property.select("cash_id", F.col("receipt_item").alias("item_id"), "value")
              .join(orders, "value"))
-    items = receipt_item.select("cash_id", F.col("id").alias("item_id"), "receipt_header")
+    items = of_open_receipts(receipt_item.select("cash_id", F.col("id").alias("item_id"), "receipt_header"), receipt)
     heads = (pending_headers(receipt, RECEIPT_KEY + ["cash_number", "pos", "shift_open", "local_number",
                                                      "date", "footer_date", "result"])
              .filter(F.col("result") == COMPLETED)
@@ -86,8 +88,11 @@ def run_order_receipts(spark, base):
 
 
 def run_link_online_orders(spark, base):
+    """Store the batch's links, which replace the earlier links of each linked receipt."""
     t = Tables(spark, base)
-    return link_online_orders(t.receipt, t.receipt_item, t.item_property, t.web_order)
+    store = JobStore(spark, run_folder(spark, "link_online_orders"))
+    store.write_batch(link_online_orders(t.receipt, t.receipt_item, t.item_property, t.web_order), "order_links", 1)
+    return replaced_by_key(store.read("order_links"), RECEIPT_KEY)
 
 
 def run_order_number(spark, base):

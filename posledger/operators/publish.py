@@ -31,10 +31,10 @@ CREDENTIALS_COLUMN = "password"
 MAX_STATEMENT_CHARS = 320000
 # Text handled by one ordering task of the statement builder, in characters.
 CHARS_PER_BUCKET = 64 * 1024 * 1024
-# Largest number of full-reload lines expanded inline per article; more are joined in sets.
-MAX_FULL_LINES = 10000
+# Parts into which the articles of a full reload are dealt.
+RELOAD_PARTS = 1000
 
-BACKSLASH = chr(92)
+BACKSLASH = "\\"
 
 STATE_READY, STATE_BUSY, STATE_UNKNOWN = "ready", "busy", "unknown"
 STATE_SKIPPED = "skipped"
@@ -98,37 +98,25 @@ def export_payload(goods_change: DataFrame, till_register: DataFrame,
     return line_rows(per_line, articles)
 
 
-def line_rows(per_line: DataFrame, articles: DataFrame, max_inline: int = MAX_FULL_LINES) -> DataFrame:
+def line_rows(per_line: DataFrame, articles: DataFrame, parts: int = RELOAD_PARTS) -> DataFrame:
     """Rows of each line from ``(line_id, item_id, full)``: for a line with any full
     change every article, otherwise the articles changed on it.
 
-    Up to ``max_inline`` full-reload lines are expanded inline on each article row (no
-    join and no shuffle). With more, the lines are hashed into sets of about
-    ``max_inline`` each; every article row is repeated once per set and joined to its
-    set by set number, then the set is exploded. The output is the same either way.
+    A full reload sends every article to every such line. The articles are dealt into
+    ``parts`` by their id and the short list of lines is repeated for each part, so the
+    rows are made in a join that spreads over as many tasks as there are parts.
     """
     modes = (per_line.groupBy("line_id")
              .agg(F.when(F.max(F.col("full").cast("int")) == 1, "full").otherwise("update").alias("mode")))
     articles = articles.select("item_id", *ARTICLE_COLUMNS)
+    cols = ["line_id", "mode", "item_id", *ARTICLE_COLUMNS]
     updates = (per_line.select("line_id", "item_id").distinct()
                .join(modes.filter(F.col("mode") == "update"), "line_id")
                .join(articles, "item_id"))
-    full = modes.filter(F.col("mode") == "full").select("line_id")
-    full_lines = [r["line_id"] for r in full.limit(max_inline + 1).collect()]
-    cols = ["line_id", "mode", "item_id", *ARTICLE_COLUMNS]
-    out = updates.select(*cols)
-    if not full_lines:
-        return out
-    if len(full_lines) <= max_inline:
-        expanded = articles.withColumn("line_id", F.explode(F.array(*[F.lit(x) for x in full_lines])))
-    else:
-        sets = -(-full.count() // max_inline)
-        line_sets = (full.groupBy(F.pmod(F.xxhash64("line_id"), F.lit(sets)).cast("int").alias("_set"))
-                     .agg(F.collect_list("line_id").alias("_lines")))
-        expanded = (articles.withColumn("_set", F.explode(F.sequence(F.lit(0), F.lit(sets - 1))))
-                    .join(line_sets, "_set")
-                    .withColumn("line_id", F.explode("_lines")))
-    return out.unionByName(expanded.withColumn("mode", F.lit("full")).select(*cols))
+    reloaded = (modes.filter(F.col("mode") == "full")
+                .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
+    reloads = articles.withColumn("_part", F.pmod(F.xxhash64("item_id"), F.lit(parts)).cast("int")).join(reloaded, "_part")
+    return updates.select(*cols).unionByName(reloads.select(*cols))
 
 
 def publish_columns(df: DataFrame, table: str = TABLE_WITH_INTERNAL_COLUMNS) -> DataFrame:

@@ -45,7 +45,11 @@ def staged_sets(t: Tables) -> dict[str, DataFrame]:
     Pending receipts are decided once: the batch's slice of the receipt history is
     stored, and every set reads that slice instead of rescanning all receipts.
     """
-    receipt = materialize(batch_slice(t.receipt, pending_keys(t.receipt)))
+    return batch_sets(materialize(batch_slice(t.receipt, pending_keys(t.receipt))), t)
+
+
+def batch_sets(receipt: DataFrame, t) -> dict[str, DataFrame]:
+    """The sets of a batch from its ``receipt`` slice; ``t`` has the other tables as attributes."""
     return {
         "batch_receipts": extract.batch_receipts(receipt),
         "batch_shifts": extract.batch_shifts(receipt, t.cash_shift),

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posledger.operators.publish import (DEFAULT_MANAGER_ID, PROGRESS_CLAIMED, STATE_READY, STATE_SKIPPED, TABLE_WITH_INTERNAL_COLUMNS, changed_registers,
-                                         commit_changes, emit_signals, export_payload, item_audit,
+                                         commit_changes, emit_signals, export_payload, hash_credentials, item_audit,
                                          publish_columns, publish_modes, ready_lines, register_progress,
                                          route_lines)
 from posledger.plans.state import JobStore
@@ -30,12 +30,15 @@ from posledger.sources.sinks import replace_table
 
 def export_batch(spark: SparkSession, goods_change: DataFrame, till_register: DataFrame, mailbox: DataFrame,
                  target: str, manager_id: int = DEFAULT_MANAGER_ID, skip: list[str] | None = None,
-                 master: DataFrame | None = None) -> DataFrame:
+                 master: DataFrame | None = None,
+                 tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Publish one round; returns the rows now held by the ready lines' items tables.
 
     ``mailbox`` holds the unconsumed ``(line_id, signal, version)`` rows. Job state
     (claims, progress, remaining changes, new mailbox, audit) goes under ``target``;
-    line tables go under ``target/lines/<table>``.
+    line tables go under ``target/lines/<table>``. ``tables`` holds further tables to publish,
+    by name and with a ``line_id``; passwords leave only as digests. Names in ``skip`` are not
+    published, and without the articles nothing is.
     """
     store = JobStore(spark, target)
     skip = ["old_items"] if skip is None else skip
@@ -57,6 +60,9 @@ def export_batch(spark: SparkSession, goods_change: DataFrame, till_register: Da
     result = store.overwrite(published.join(ready_lines(routed), "line_id", "left_semi").select(*published.columns), "published")
     if ready:
         replace_table(result, store.path(f"lines/{TABLE_WITH_INTERNAL_COLUMNS}"), ready)
+        for name, rows in (tables or {}).items():
+            if name not in skip:
+                replace_table(hash_credentials(rows, name), store.path(f"lines/{name}"), ready)
     store.overwrite(emit_signals(mailbox, routed, modes), "mailbox")
     progress = store.write_batch(register_progress(changed, routed), "progress_after_signal", 1)
     store.overwrite(commit_changes(goods_change, progress), "pending_changes")

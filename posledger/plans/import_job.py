@@ -3,8 +3,9 @@ link online orders and acknowledge the source.
 
 Order of writes (each a ``batch_id=`` partition of the job store):
 
-1. freeze the batch keys and the shift status plan,
-2. snapshot the sale, payment and discount facts for inspection,
+1. freeze the batch keys and the shift status plan, and cut the till tables down to the batch,
+2. stage the batch's sets for the back office, and snapshot the sale, payment and discount facts
+   for inspection,
 3. write repaired item amounts and receipt totals, then check the keys again,
 4. post balanced receipts and replace their order links,
 5. acknowledge posted receipts and the batch's shifts, and only then mark the
@@ -21,11 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posledger.keys import BUSINESS_KEY, RECEIPT_KEY
-from posledger.operators.batch import batch_slice, pending_headers, pending_keys, semi_join
-from posledger.operators.extract import batch_receipts
+from posledger.operators.batch import batch_slice, is_pending_shift, pending_headers, pending_keys, semi_join
+from posledger.operators.extract import batch_receipts, item_excise_facts
 from posledger.operators.facts import item_discount_facts, payment_facts, receipt_discount_facts, sale_facts
 from posledger.operators.orders import link_online_orders
 from posledger.operators.posting import close_shifts, post_receipts
+from posledger.operators.reports import batch_sets, shift_summary, z_report
 from posledger.plans.reconcile_job import key_totals, null_safe_join, reconcile
 from posledger.plans.state import JobStore, replaced_by_key
 from posledger.plans.views import TillView, current_view
@@ -55,6 +57,34 @@ def _frozen(store: JobStore, batch_id: int) -> tuple[DataFrame, DataFrame]:
             read(f"{store.path('batch_shifts')}/batch_id={batch_id}"))
 
 
+def _sliced(view: TillView, keys: DataFrame, store: JobStore, batch_id: int) -> TillView:
+    """The view cut down to what one batch needs, so that later steps reread only these rows."""
+    receipt = store.write_batch(batch_slice(view.receipt, keys), "slices/receipt", batch_id)
+    of_receipt, of_item = ["cash_id", "receipt_header"], ["cash_id", "receipt_item"]
+    heads = receipt.select("cash_id", F.col("id").alias("receipt_header"))
+    items = store.write_batch(semi_join(view.receipt_item, heads, of_receipt), "slices/receipt_item", batch_id)
+    item_keys = items.select("cash_id", "id", F.col("id").alias("receipt_item"))
+    cuts = store.write_all({
+        "slices/receipt_payment": semi_join(view.receipt_payment, heads, of_receipt),
+        "slices/receipt_item_discount": semi_join(view.receipt_item_discount, item_keys, of_item),
+        "slices/receipt_item_tax": semi_join(view.receipt_item_tax, item_keys, of_item),
+        "slices/item_property": semi_join(view.item_property, item_keys, of_item),
+        "slices/excise_mark": semi_join(view.excise_mark, item_keys, RECEIPT_KEY)}, batch_id)
+    return view.with_tables(receipt=receipt, receipt_item=items,
+                            **{name.removeprefix("slices/"): rows for name, rows in cuts.items()})
+
+
+def stage_batch(view: TillView, store: JobStore, batch_id: int) -> None:
+    """Store every set that the back office takes over, one table ``staged/<name>`` each. Sale and
+    payment facts have tables of their own."""
+    sets = {name: df for name, df in batch_sets(view.receipt, view).items()
+            if name not in ("sale_facts", "payment_facts")}
+    sets["item_excise_facts"] = item_excise_facts(view.receipt, view.receipt_item, view.excise_mark, view.till_register)
+    sets["shift_summary"] = shift_summary(sets["batch_shifts"])
+    sets["z_report"] = z_report(view.receipt)
+    store.write_all({f"staged/{name}": df for name, df in sets.items()}, batch_id)
+
+
 def snapshot_facts(view: TillView, store: JobStore) -> DataFrame:
     """Overwrite the four inspection tables with the batch's facts; returns their counts.
 
@@ -94,8 +124,9 @@ def import_batch(spark: SparkSession, landed: TillView, target: str, store_id: i
         keys, shift_plan = frozen
     else:
         keys, shift_plan = _frozen(store, batch_id)
-    bview = view.with_tables(receipt=store.write_batch(batch_slice(view.receipt, keys), "batch_slice", batch_id))
+    bview = _sliced(view, keys, store, batch_id)
 
+    stage_batch(bview, store, batch_id)
     snapshot_facts(bview, store)
     _, repaired = reconcile(bview, store, batch_id)
 
@@ -122,6 +153,23 @@ def import_batch(spark: SparkSession, landed: TillView, target: str, store_id: i
     return outcome.select("cash_id", "id", "cash_number", "z_number", "check_number", "close_date", "outcome")
 
 
+def pending_digest(spark: SparkSession, landed: TillView, target: str) -> list[tuple] | None:
+    """Counts and hashes of all rows that decide the next batch: pending receipts with their items
+    and payments, and pending shifts. None while a batch is unfinished."""
+    store = JobStore(spark, target)
+    last, finished = store.last_batch()
+    if not finished:
+        return None
+    view = current_view(landed, store, last + 1)
+    keys = pending_keys(view.receipt)
+    heads, of_receipt = keys.withColumnRenamed("id", "receipt_header"), ["cash_id", "receipt_header"]
+    deciding = [semi_join(view.receipt, keys, RECEIPT_KEY), semi_join(view.receipt_item, heads, of_receipt),
+                semi_join(view.receipt_payment, heads, of_receipt), view.cash_shift.filter(is_pending_shift())]
+    digests = [df.agg(F.lit(i).alias("part"), F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)")))
+               for i, df in enumerate(deciding)]
+    return sorted(tuple(r) for r in digests[0].union(digests[1]).union(digests[2]).union(digests[3]).collect())
+
+
 def posted_table(spark: SparkSession, target: str) -> DataFrame | None:
     """The posted table: every receipt's row from the latest batch that posted it."""
     log = JobStore(spark, target).read("posted")

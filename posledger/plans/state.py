@@ -10,6 +10,8 @@ and these logs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -47,6 +49,12 @@ class JobStore:
         df.write.mode("overwrite").parquet(target)
         return self.spark.read.schema(df.schema).parquet(target)
 
+    def write_all(self, tables: dict[str, DataFrame], batch_id: int) -> dict[str, DataFrame]:
+        """:meth:`write_batch` for tables that don't depend on each other, a few at a time."""
+        with ThreadPoolExecutor(4) as pool:
+            written = pool.map(lambda name: self.write_batch(tables[name], name, batch_id), tables)
+            return dict(zip(tables, written))
+
     def overwrite(self, df: DataFrame, name: str) -> DataFrame:
         """Replace table ``name`` with ``df`` (empty input empties it); returns it read back."""
         df.write.mode("overwrite").parquet(self.path(name))

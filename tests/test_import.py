@@ -6,15 +6,18 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from posledger.operators import extract, reports
 from posledger.operators.batch import pending_keys
-from posledger.operators.reconcile import RECEIPT_MISMATCHES_SQL
+from posledger.operators.reconcile import RECEIPT_MISMATCHES_SQL, item_totals
 from posledger.operators.repair import apply_column
 from posledger.plans.import_job import import_batch, posted_table, receipts_now
 from posledger.plans.reconcile_job import reconcile_and_repair
 from posledger.plans.state import JobStore
-from posledger.plans.views import TillView
+from posledger.plans.views import TillView, current_view
 from posledger.sources.tables import Tables
+from posledger.streaming.import_stream import ImportStream
 from tests.conftest import duck_views
+from tests.helpers import sorted_rows
 
 
 def _view(spark, data_dir):
@@ -97,3 +100,42 @@ def test_reconcile_report_matches_mismatches(spark, data_dir):
         receipt=apply_column(view.receipt, store.read("repairs_headers").drop("batch_id"), "amount"))
     again = reconcile_and_repair(repaired, _target(), spark).collect()
     assert not any(r.status == "repaired" for r in again)
+
+
+def test_staged_sets_equal_their_queries(spark, data_dir):
+    base, target = os.path.join(data_dir, "sf0.001"), _target()
+    import_batch(spark, TillView.of(Tables(spark, base)), target)
+    queries = {f.__name__.removeprefix("run_"): f for f in (
+        extract.run_batch_receipts, extract.run_batch_shifts, extract.run_batch_items, extract.run_batch_payments,
+        extract.run_batch_item_discounts, extract.run_batch_receipt_discounts, extract.run_batch_item_taxes,
+        extract.run_excise_marks, extract.run_item_excise_facts, reports.run_shift_summary, reports.run_z_report)}
+    for name, run in queries.items():
+        stored = JobStore(spark, target).read(f"staged/{name}").drop("batch_id")
+        want = run(spark, base)
+        assert stored.columns == want.columns
+        assert sorted_rows(stored.collect()) == sorted_rows(want.collect()), name
+
+
+def test_rejected_receipts_wait_until_their_payments_are_corrected(spark, data_dir):
+    view, target = TillView.of(Tables(spark, os.path.join(data_dir, "sf0.01"))), _target()
+    landed = [view]
+    job = ImportStream(spark, "", lambda: landed[-1], target)
+    job.retry_once()
+    rejected = job.outcomes().filter("outcome = 'rejected'").select("cash_id", "id")
+    keys = {tuple(r) for r in rejected.collect()}
+    assert keys == {tuple(r) for r in pending_keys(receipts_now(spark, view, target)).collect()} != set()
+
+    files = sorted(os.walk(target))
+    job.retry_once()
+    assert sorted(os.walk(target)) == files
+
+    # Made up for the test: each rejected receipt gets one payment of what its items add up to.
+    heads = spark.createDataFrame(sorted(keys), "cash_id int, receipt_header long")
+    items = current_view(view, JobStore(spark, target), 2).receipt_item
+    paid = item_totals(items, heads).select("cash_id", "receipt_header", F.col("receipt_header").alias("id"),
+                                            F.lit(0).alias("type"), F.col("items").cast("decimal(20,4)").alias("amount"))
+    others = view.receipt_payment.join(heads, ["cash_id", "receipt_header"], "left_anti")
+    landed.append(view.with_tables(receipt_payment=others.unionByName(paid, allowMissingColumns=True)))
+    job.retry_once()
+    assert job.outcomes().filter("outcome = 'rejected'").count() == 0
+    assert {tuple(r) for r in posted_table(spark, target).select("cash_id", "id").collect()} >= keys

@@ -59,6 +59,27 @@ def test_history_is_filtered_by_the_open_keys_before_its_shuffle(spark, data_dir
                 spark.conf.set(k, v)
 
 
+@pytest.mark.parametrize("run, scanned", [(reconcile.run_receipt_mismatches, ["receipt_item", "receipt_payment"]),
+                                          (extract.run_batch_items, ["receipt_item"])])
+def test_children_are_filtered_by_the_open_receipts_before_their_shuffle(spark, data_dir, run, scanned):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+                "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        lines = _plan(run(spark, os.path.join(data_dir, "sf0.01"))).splitlines()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    for table in scanned:
+        at = next(i for i, line in enumerate(lines) if f"{table}.parquet" in line)
+        depth = lines[at].index("FileScan")
+        above = [line for line in lines[:at] if line[depth - 3:].startswith("Filter")]  # the scan's own filter
+        assert "might_contain" in above[-1], table
+
+
 def _staged(t, receipt):
     return {
         "batch_receipts": extract.batch_receipts(receipt),

@@ -70,15 +70,37 @@ def test_payload_full_and_update_lines(spark):
     assert published.columns[-1] == "deleted"
 
 
-def test_many_full_lines_joined_in_sets_equal_inline(spark):
-    per_line = spark.createDataFrame([(line, item, line % 3 != 0) for line in range(1, 30) for item in (5, 6)]
-                                     + [(40, 7, False), (41, 8, True)], "line_id int, item_id bigint, full boolean")
+@pytest.mark.parametrize("parts", [1, 4, publish.RELOAD_PARTS])
+def test_full_lines_get_every_article_once(spark, parts):
+    per_line = [(line, item, line % 3 != 0) for line in range(1, 30) for item in (5, 6)] + [(40, 7, False), (41, 8, True)]
     changes = spark.createDataFrame([_change(i, 101, i) for i in (5, 6, 7, 8, 9)], CHANGES)
-    articles = publish.merge_goods_changes(changes)
-    inline = publish.line_rows(per_line, articles)
-    in_sets = publish.line_rows(per_line, articles, max_inline=4)
-    assert sorted(map(tuple, in_sets.collect())) == sorted(map(tuple, inline.collect()))
-    assert inline.filter(F.col("mode") == "full").count() == 21 * 5
+    rows = publish.line_rows(spark.createDataFrame(per_line, "line_id int, item_id bigint, full boolean"),
+                             publish.merge_goods_changes(changes), parts)
+    full = {line for line, _, is_full in per_line if is_full}
+    want = [(line, "full", item) for line in full for item in (5, 6, 7, 8, 9)]
+    want += [(line, "update", item) for line, item, _ in per_line if line not in full]
+    assert sorted((r.line_id, r.mode, r.item_id) for r in rows.collect()) == sorted(want)
+
+
+def test_export_publishes_all_tables_of_a_line(spark):
+    # Made-up users and passwords for the test.
+    users = spark.createDataFrame([(1, 7, "not-a-real-password"), (3, 8, "made-up")], "line_id int, id int, password string")
+    changes = spark.createDataFrame([_change(1, 101, 5), _change(2, 102, 6)], CHANGES)
+    mailbox = spark.createDataFrame([], "line_id int, signal string, version int")
+    target = tempfile.mkdtemp()
+    export_batch(spark, changes, _topology(spark), mailbox, target, tables={"users": users, "old_items": users})
+    assert sorted(os.listdir(os.path.join(target, "lines"))) == ["items", "users"]
+    sent = spark.read.parquet(os.path.join(target, "lines", "users")).collect()
+    assert [(r.line_id, r.id) for r in sent] == [(1, 7)] and len(sent[0].password) == 64
+
+
+def test_export_without_articles_keeps_changes_and_sends_no_signal(spark):
+    changes = spark.createDataFrame([_change(1, 101, 5), _change(2, 102, 6)], CHANGES)
+    mailbox = spark.createDataFrame([], "line_id int, signal string, version int")
+    target = tempfile.mkdtemp()
+    assert export_batch(spark, changes, _topology(spark), mailbox, target, skip=["items"]).count() == 0
+    assert spark.read.parquet(os.path.join(target, "pending_changes")).count() == 2
+    assert spark.read.parquet(os.path.join(target, "mailbox")).count() == 0
 
 
 def test_newest_image_does_not_depend_on_split(spark):
