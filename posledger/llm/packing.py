@@ -52,7 +52,9 @@ def _encoding(path: str) -> tiktoken.Encoding:
 
 
 def _ids(path: str, text: str) -> bytes:
-    return np.array(_encoding(path).encode(text, allowed_special="all"), "<u4").tobytes()
+    encoding = _encoding(path)
+    ids = encoding.encode(text, allowed_special="all") if SPECIAL_TOKEN in text else encoding.encode_ordinary(text)
+    return np.array(ids, "<u4").tobytes()
 
 
 @lru_cache(200_000)
