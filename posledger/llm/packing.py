@@ -72,6 +72,11 @@ def token_ids(text: str, path: str) -> bytes:
     return b"".join([_ids(path, first), *[_word_ids(path, w) for w in words]])
 
 
+def clear_words() -> None:
+    """Forget the ids of words, since Spark keeps idle workers."""
+    _word_ids.cache_clear()
+
+
 def pieces(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text",
            size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Every document as pieces of at most ``size`` tokens, an end token included. Only longer
@@ -89,7 +94,7 @@ def pieces(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "
             own, piece, start, length, crc = np.array(rows, np.int64).reshape(-1, 5).T
             yield pa.record_batch([batch.column(0).take(pa.array(own)), pa.array(piece.astype(np.int32)), pa.array(start),
                                    pa.array(length), pa.array(crc)], ["id", "piece", "start", "length", "ids_crc32"])
-        _word_ids.cache_clear()  # Spark keeps idle workers
+        clear_words()
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), text_col).mapInArrow(
