@@ -128,16 +128,18 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     in double precision; ties go to the smaller id. The index is fitted on at most ``max_sample``
     vectors, those with the smallest hashes of their ids, and holds every vector.
 
-    Rows with a null id, and vectors that are null, zero, shorter than the longest one or have
-    null or non-finite components take no part. Repeated rows are candidates of their own, but
+    Rows with a null id, and vectors that are null, zero, of another length than most (of ties, the
+    longest) or have null or non-finite components take no part. Repeated rows are candidates of their own, but
     never for a query with their id. Other columns are ignored.
     """
     usable = _usable(vectors, id_col, vector_col)
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
-    rows, longest, dims = usable.agg(F.count("*"), F.max(length), F.max(F.size("vector"))).first()
+    common = (usable.groupBy(F.size("vector").alias("dims")).agg(F.count("*").alias("n"), F.max(length).alias("longest"))
+              .orderBy(F.desc("n"), F.desc("dims")).first())
     kinds = f"query_id {vectors.schema[id_col].dataType.simpleString()}, {id_col} {vectors.schema[id_col].dataType.simpleString()}, score double"
-    if not rows:
+    if common is None:
         return vectors.sparkSession.createDataFrame([], kinds).select("query_id", F.lit(0).alias("rank"), id_col, "score")
+    dims, rows, longest = common
     usable = usable.where(F.size("vector") == dims)
     sample = np.array([r.vector for r in usable.orderBy(F.xxhash64("id"), "id").select("vector").limit(max_sample).collect()])
     index = build_index(sample, longest, rows, k)
