@@ -172,8 +172,8 @@ def letter_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return counts
 
 
-def stem_weights(labelled: DataFrame, max_stems: int = 1000, min_ratio: float = 8.0,
-                 min_texts: int = 4, min_evidence: float = 12.0) -> tuple[dict[str, float], float]:
+def stem_weights(labelled: DataFrame, min_ratio: float = 8.0, min_texts: int = 4,
+                 min_evidence: float = 12.0) -> tuple[dict[str, float], float]:
     """Telling word stems of the labelled texts (``text``, ``toxic``) with their log ratios, and
     the log ratio of all other words.
 
@@ -209,11 +209,14 @@ def stem_weights(labelled: DataFrame, max_stems: int = 1000, min_ratio: float =
     rows = (counts.where((F.col("stem") != "") & (F.col("texts") >= min_texts)).withColumn("ratio", ratio)
             .where(F.col("ratio") >= log(min_ratio)).withColumn("evidence", F.col("texts") * F.col("ratio"))
             .where(F.col("evidence") >= min_evidence)
-            .orderBy(F.desc("evidence"), F.length("stem"), "stem").limit(max_stems).collect())
+            .orderBy(F.desc("evidence"), F.length("stem"), "stem").collect())
     stems: dict[str, float] = {}
+    beginnings: set[str] = set()
     toxic, clean = total
     for row in rows:
-        if not any(row.stem.startswith(s) or s.startswith(row.stem) for s in stems):
+        own = [row.stem[:size] for size in range(1, len(row.stem) + 1)]
+        if row.stem not in beginnings and stems.keys().isdisjoint(own):
+            beginnings.update(own)
             stems[row.stem] = row.ratio
             toxic, clean = toxic - row.toxic, clean - row.clean
     return stems, log(max(toxic, 1) / total.toxic) - log(max(clean, 1) / total.clean)
