@@ -28,6 +28,7 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 UNKNOWN_COST = 10.0
+REMEMBERED_WORDS = 300_000
 
 
 def model_path() -> str:
@@ -51,6 +52,7 @@ class Vocabulary:
             self.output[i] = bytes([value])
         for i, piece in self.pieces.items():
             self.output[i] = piece.replace(SPACE, " ").encode()
+        self.known: dict[str, bytes] = {}
         self.by_length = {}
         for size in sorted({len(p) for p in self.pieces.values()}, reverse=True):
             at = [k for k, i in enumerate(own) if len(self.pieces[i]) == size]
@@ -97,16 +99,23 @@ class Vocabulary:
         return back[::-1]
 
     def encode(self, texts: list[str]) -> list[list[int]]:
+        return [np.frombuffer(ids, np.int32).tolist() for ids in self.packed_ids(texts)]
+
+    def packed_ids(self, texts: list[str]) -> list[bytes]:
+        """The piece ids of each text as 32-bit numbers. Most words of a corpus repeat, so solved ones are
+        remembered."""
         split = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
         by_length: dict[int, list[str]] = {}
-        for word in {w for own in split for w in own}:
+        for word in {w for own in split for w in own}.difference(self.known):
             by_length.setdefault(len(word), []).append(word)
-        known = {}
         for length, words in by_length.items():
             step = 200_000 // length + 1
             for at in range(0, len(words), step):
-                known.update(zip(words[at:at + step], self.best_pieces(words[at:at + step])))
-        return [[i for w in own for i in known[w]] for own in split]
+                found = self.best_pieces(words[at:at + step])
+                self.known.update(zip(words[at:at + step], [np.array(ids, np.int32).tobytes() for ids in found]))
+        return [b"".join(map(self.known.__getitem__, own)) for own in split]
 
     def decode(self, ids: list[int]) -> str:
         return b"".join([self.output[i] for i in ids]).decode(errors="replace")[1:]
@@ -141,8 +150,10 @@ def encode(docs: DataFrame, path: str | None = None, id_col: str = "doc_id", tex
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches, 500):
-            ids = _vocabulary(path).encode([t or "" for t in batch.column(1).to_pylist()])
-            yield pa.record_batch([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], [id_col, "ids"])
+            ids = _vocabulary(path).packed_ids([t or "" for t in batch.column(1).to_pylist()])
+            ends = np.cumsum([0, *[len(own) // 4 for own in ids]])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+            yield pa.record_batch([batch.column(0), lists], [id_col, "ids"])
 
     return docs.select(id_col, text_col).mapInArrow(convert, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, ids array<int>")
 
