@@ -27,7 +27,7 @@ def test_neighbours_reach_the_recall(spark):
     vectors = rng.normal(size=(5000, 24)).astype(np.float32)
     vectors[100:400] = vectors[100]  # many equal vectors
     rows = [(i, v.tolist(), "x") for i, v in enumerate(vectors)]
-    odd = [(5000, None, "x"), (5001, [0.0] * 24, "x"), (5002, [None] + [1.0] * 23, "x"), (5003, [float("nan")] * 24, "x"), (None, [1.0] * 24, "x")]
+    odd = [(5000, None, "x"), (5001, [0.0] * 24, "x"), (5002, [None] + [1.0] * 23, "x"), (5003, [float("nan")] * 24, "x"), (5004, [1.0] * 25, "x"), (None, [1.0] * 24, "x")]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, score string").repartition(4)
     found = {}
     for r in neighbours.nearest_neighbours(table, F.col("id") % 50 == 0, k=10).collect():

@@ -24,9 +24,10 @@ def made_up(n=60, seed=1):
     texts = [say(rng.randrange(1, 120)) for _ in range(n)]
     passage = say(40)
     texts += [texts[0], texts[0], texts[1] + " end", "Start " + passage, passage + " stop", "ä" * 70 + passage, "ä" * 80]
+    own = say(30)
     texts += [None, "", " \n\t", "one", "two words", "a" * 3000, "a " * 500, "x" * 49]
     rows = [(i, t, "clash", 7) for i, t in enumerate(texts)]
-    return rows + [rows[5], (None, texts[2], None, None), (None, None, None, None)]
+    return rows + [rows[5], (None, texts[2], None, None), (None, None, None, None), (None, own + " " + own, None, None)]
 
 
 @pytest.fixture(scope="module")
