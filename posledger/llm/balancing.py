@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posledger.llm.common import documents, in_parts, stored
-from posledger.llm.packing import SEQUENCE_TOKENS, clear_words, token_ids, tokenizer_path
+from posledger.llm.packing import SEQUENCE_TOKENS, token_ids, tokenizer_path
 
 END_OF_DOCUMENT = 0
 DOCUMENTS_PER_GROUP = 2000
@@ -125,7 +125,6 @@ def _tokenized(docs: DataFrame, path: str, size: int, id_col: str, text_col: str
             yield pa.record_batch([batch.column(0).take(pa.array(own)), pa.array(start, pa.int64()), pa.array(length, pa.int64()),
                                    pa.array(tokens, pa.int64()), pa.array(crc, pa.int64()), pa.array(ids, pa.binary())],
                                   ["id", "start", "length", "doc_tokens", "ids_crc32", "ids"])
-        clear_words()
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), text_col).mapInArrow(

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -35,8 +34,6 @@ SPECIAL_TOKEN = "<|endoftext|>"
 PIECES_PER_GROUP = 50_000
 #: How the byte-level BPE vocabulary splits text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-IRREGULAR = re.compile(r"^\s| \s|\s |\s$")
-LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
 def tokenizer_path() -> str:
@@ -51,30 +48,11 @@ def _encoding(path: str) -> tiktoken.Encoding:
                              special_tokens={SPECIAL_TOKEN: len(ranks)})
 
 
-def _ids(path: str, text: str) -> bytes:
-    encoding = _encoding(path)
-    ids = encoding.encode(text, allowed_special="all") if SPECIAL_TOKEN in text else encoding.encode_ordinary(text)
-    return np.array(ids, "<u4").tobytes()
-
-
-@lru_cache(200_000)
-def _word_ids(path: str, word: str) -> bytes:
-    return _ids(path, " " + word)
-
-
 def token_ids(text: str, path: str) -> bytes:
-    """The token ids of ``text`` as little-endian 32-bit numbers.
-
-    A lone space always begins a token, so the words between them are encoded on their own;
-    most words of a corpus repeat, and their ids are remembered.
-    """
-    first, *words = (LONE_SPACE.split(text) if IRREGULAR.search(text) else text.split(" "))
-    return b"".join([_ids(path, first), *[_word_ids(path, w) for w in words]])
-
-
-def clear_words() -> None:
-    """Forget the ids of words, since Spark keeps idle workers."""
-    _word_ids.cache_clear()
+    """The token ids of ``text`` as little-endian 32-bit numbers."""
+    allowed = {SPECIAL_TOKEN} if SPECIAL_TOKEN in text else set()
+    ids = _encoding(path).encode_to_numpy(text, allowed_special=allowed, disallowed_special=())
+    return ids.astype("<u4", copy=False).tobytes()
 
 
 def pieces(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -94,7 +72,6 @@ def pieces(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "
             own, piece, start, length, crc = np.array(rows, np.int64).reshape(-1, 5).T
             yield pa.record_batch([batch.column(0).take(pa.array(own)), pa.array(piece.astype(np.int32)), pa.array(start),
                                    pa.array(length), pa.array(crc)], ["id", "piece", "start", "length", "ids_crc32"])
-        clear_words()
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), text_col).mapInArrow(
