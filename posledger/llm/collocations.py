@@ -37,7 +37,7 @@ ENTRIES_PER_BUCKET = 1 << 21
 BREAK = b"."
 TO_BREAKS = bytes(BREAK[0] if chr(c) in ".,;:!?\n\x0b\f\r" else c for c in range(256))
 
-SLICES = "lang string, slice long, words long, bucket long, codes binary, counts binary, keys binary"
+SLICES = "lang string, slice long, words long, bucket long, first long, codes binary, counts binary, keys binary"
 GROUPS = "lang string, slice long, codes binary, ids binary, id long, a long, first long, second long, word binary"
 
 
@@ -59,28 +59,43 @@ def _squeezed(codes: np.ndarray) -> np.ndarray:
     return codes[~again]
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers as their lowest bytes, then their second ones and so on: as most are small, the higher bytes
+    compress to nothing."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type, sorted_cells: bool = False) -> np.ndarray:
+    """The joined arrays that ``_packed`` wrote to the cells of ``column``; sorted ones as differences."""
+    cells = [np.frombuffer(c.as_py(), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel() for c in column]
+    return np.concatenate([np.zeros(0, kind), *[np.cumsum(c, dtype=kind) if sorted_cells else c for c in cells]])
+
+
 def _slice_rows(lang: str, slice_id: int, codes: np.ndarray, keys: list[bytes] | np.ndarray, buckets: int,
                 words: int | None = None) -> pa.RecordBatch:
     """The occurrences of a slice, and its distinct phrases with their counts by bucket. ``codes``
-    index ``keys``, whose first entry stands for the break."""
-    counts = np.bincount(codes, minlength=len(keys))
+    index ``keys``, whose first entry stands for the break. The phrases of a bucket get codes in a row, from ``first``."""
+    counts = np.bincount(codes, minlength=len(keys)).astype(np.uint32)
     if isinstance(keys, list):
         bucket = np.fromiter(map(crc32, keys), np.int64, len(keys)) % buckets
     else:
         mixed = keys * np.uint64(0x9E3779B97F4A7C15)
         bucket = ((mixed ^ (mixed >> np.uint64(32))) % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket[1:], kind="stable") + 1
-    at = runs(bucket[order])
-    rows = [(None, _squeezed(codes).astype("<i4").tobytes(), None, None)]
+    order = np.r_[0, np.argsort(bucket[1:], kind="stable") + 1]
+    code = np.empty(len(keys), np.uint32)
+    code[order] = np.arange(len(keys))
+    rows = [(None, None, _packed(_squeezed(code[codes])), None, None)]
+    at = runs(bucket[order[1:]]) + 1
     for a, b in zip(at, at[1:]):
         own = order[a:b]
-        packed = b" ".join([keys[i] for i in own]) if isinstance(keys, list) else keys[own].tobytes()
-        rows.append((int(bucket[own[0]]), own.astype("<i4").tobytes(), counts[own].tobytes(), packed))
-    bucket, codes, counts, keys = zip(*rows)
+        names = b" ".join([keys[i] for i in own]) if isinstance(keys, list) else _packed(np.diff(keys[own], prepend=np.uint64(0)))
+        rows.append((int(bucket[own[0]]), int(a), None, _packed(counts[own]), names))
+    bucket, first, codes, counts, keys = zip(*rows)
     return pa.record_batch({"lang": pa.array([lang] * len(rows)), "slice": pa.array([slice_id] * len(rows), pa.int64()),
                             "words": pa.array([words] + [None] * (len(rows) - 1), pa.int64()),
-                            "bucket": pa.array(bucket, pa.int64()), "codes": pa.array(codes, pa.binary()),
-                            "counts": pa.array(counts, pa.binary()), "keys": pa.array(keys, pa.binary())})
+                            "bucket": pa.array(bucket, pa.int64()), "first": pa.array(first, pa.int64()),
+                            "codes": pa.array(codes, pa.binary()), "counts": pa.array(counts, pa.binary()),
+                            "keys": pa.array(keys, pa.binary())})
 
 
 def _parts(text: bytes) -> Iterator[bytes]:
@@ -127,7 +142,7 @@ def _pair_slices(slices: DataFrame, numbered: DataFrame, buckets: int) -> DataFr
     """The occurrences of phrases one word longer: of two frequent phrases on adjacent positions. A
     phrase's key holds the numbers of its first words and of its last ones."""
     def join(occurrences: pa.Table, answers: pa.Table) -> pa.Table:
-        codes = unpacked_rows(occurrences, "codes", np.int32)
+        codes = _unpacked(occurrences.column("codes"), np.uint32)
         known = unpacked_rows(answers, "codes", np.int32)
         ids = np.zeros(max(codes.max(initial=0), known.max(initial=0)) + 1, np.uint64)
         ids[known] = unpacked_rows(answers, "ids", np.int32)
@@ -149,13 +164,14 @@ def _numbered(slices: DataFrame, buckets: int, min_count: int, words: bool) -> D
     give the numbers of its frequent phrases. ``words``: the phrases are words."""
     def number(group: pa.Table) -> pa.Table:
         lang, bucket = group.column("lang")[0].as_py(), group.column("bucket")[0].as_py()
-        counts, codes = unpacked_rows(group, "counts", np.int64), unpacked_rows(group, "codes", np.int32)
+        counts = _unpacked(group.column("counts"), np.uint32).astype(np.int64)
+        at = np.cumsum([0] + [len(c.as_py()) // 4 for c in group.column("counts")])
         if words:
             place = _Codes()
             own = np.fromiter((place[w] for keys in group.column("keys") for w in keys.as_py().split(b" ")), np.int64, len(counts))
             keys = np.array(list(place), object)
         else:
-            keys, own = np.unique(unpacked_rows(group, "keys", np.uint64), return_inverse=True)
+            keys, own = np.unique(_unpacked(group.column("keys"), np.uint64, sorted_cells=True), return_inverse=True)
         total = np.zeros(len(keys), np.int64)
         np.add.at(total, own, counts)
         frequent = np.flatnonzero(total >= min_count)
@@ -170,11 +186,11 @@ def _numbered(slices: DataFrame, buckets: int, min_count: int, words: bool) -> D
             found |= {"first": (keys[frequent] >> np.uint64(32)).astype(np.int64),
                       "second": (keys[frequent] & np.uint64(0xFFFFFFFF)).astype(np.int64)}
         answers = []
-        at = np.cumsum([0] + [len(c.as_py()) // 4 for c in group.column("codes")])
-        for slice_id, a, b in zip(group.column("slice").to_pylist(), at, at[1:]):
-            known = np.flatnonzero(ids[own[a:b]]) + a
+        for slice_id, first, a, b in zip(group.column("slice").to_pylist(), group.column("first").to_pylist(), at, at[1:]):
+            found_ids = ids[own[a:b]]
+            known = np.flatnonzero(found_ids)
             if len(known):
-                answers.append((slice_id, codes[known].tobytes(), ids[own[known]].astype("<i4").tobytes()))
+                answers.append((slice_id, (known + first).astype("<i4").tobytes(), found_ids[known].astype("<i4").tobytes()))
         answers = dict(zip(("slice", "codes", "ids"), zip(*answers)))
         kinds = {"lang": pa.string(), "slice": pa.int64(), "codes": pa.binary(), "ids": pa.binary(), "id": pa.int64(),
                  "a": pa.int64(), "first": pa.int64(), "second": pa.int64(), "word": pa.binary()}
