@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from posledger.llm.common import documents, runs, stored, unpacked_rows
+from posledger.llm.common import documents, runs, stored
 
 MIN_COUNT, MAX_WORDS, TOP = 100, 5, 2000
 #: Share of a phrase's occurrences, in percent, that one longer phrase must hold to replace it.
@@ -59,16 +59,24 @@ def _squeezed(codes: np.ndarray) -> np.ndarray:
     return codes[~again]
 
 
+def _zipped(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _unzipped(cell: bytes) -> bytes:
+    return pa.decompress(cell[8:], int.from_bytes(cell[:8], "little"), codec="zstd", asbytes=True)
+
+
 def _packed(values: np.ndarray) -> bytes:
     """Numbers as their lowest bytes, then their second ones and so on: as most are small, the higher bytes
     compress to nothing."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return _zipped(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes())
 
 
-def _unpacked(column: pa.ChunkedArray, kind: type, sorted_cells: bool = False) -> np.ndarray:
-    """The joined arrays that ``_packed`` wrote to the cells of ``column``; sorted ones as differences."""
-    cells = [np.frombuffer(c.as_py(), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel() for c in column]
-    return np.concatenate([np.zeros(0, kind), *[np.cumsum(c, dtype=kind) if sorted_cells else c for c in cells]])
+def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    """The arrays in the cells of ``column``."""
+    return [np.frombuffer(_unzipped(c.as_py()), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+            for c in column]
 
 
 def _slice_rows(lang: str, slice_id: int, codes: np.ndarray, keys: list[bytes] | np.ndarray, buckets: int,
@@ -88,7 +96,7 @@ def _slice_rows(lang: str, slice_id: int, codes: np.ndarray, keys: list[bytes] |
     at = runs(bucket[order[1:]]) + 1
     for a, b in zip(at, at[1:]):
         own = order[a:b]
-        names = b" ".join([keys[i] for i in own]) if isinstance(keys, list) else _packed(np.diff(keys[own], prepend=np.uint64(0)))
+        names = _zipped(b" ".join([keys[i] for i in own])) if isinstance(keys, list) else _packed(np.diff(keys[own], prepend=np.uint64(0)))
         rows.append((int(bucket[own[0]]), int(a), None, _packed(counts[own]), names))
     bucket, first, codes, counts, keys = zip(*rows)
     return pa.record_batch({"lang": pa.array([lang] * len(rows)), "slice": pa.array([slice_id] * len(rows), pa.int64()),
@@ -142,10 +150,10 @@ def _pair_slices(slices: DataFrame, numbered: DataFrame, buckets: int) -> DataFr
     """The occurrences of phrases one word longer: of two frequent phrases on adjacent positions. A
     phrase's key holds the numbers of its first words and of its last ones."""
     def join(occurrences: pa.Table, answers: pa.Table) -> pa.Table:
-        codes = _unpacked(occurrences.column("codes"), np.uint32)
-        known = unpacked_rows(answers, "codes", np.int32)
-        ids = np.zeros(max(codes.max(initial=0), known.max(initial=0)) + 1, np.uint64)
-        ids[known] = unpacked_rows(answers, "ids", np.int32)
+        codes = _unpacked(occurrences.column("codes"), np.uint32)[0]
+        ids = np.zeros(codes.max(initial=0) + 1, np.uint64)
+        for steps, found in zip(_unpacked(answers.column("codes"), np.uint32), _unpacked(answers.column("ids"), np.uint32)):
+            ids[np.cumsum(steps)] = found
         ids = ids[codes]
         pairs = np.where((ids[:-1] > 0) & (ids[1:] > 0), ids[:-1] << np.uint64(32) | ids[1:], np.uint64(0))
         pairs = _squeezed(np.r_[pairs, np.uint64(0)])
@@ -164,16 +172,15 @@ def _numbered(slices: DataFrame, buckets: int, min_count: int, words: bool) -> D
     give the numbers of its frequent phrases. ``words``: the phrases are words."""
     def number(group: pa.Table) -> pa.Table:
         lang, bucket = group.column("lang")[0].as_py(), group.column("bucket")[0].as_py()
-        counts = _unpacked(group.column("counts"), np.uint32).astype(np.int64)
-        at = np.cumsum([0] + [len(c.as_py()) // 4 for c in group.column("counts")])
+        counts = _unpacked(group.column("counts"), np.uint32)
         if words:
             place = _Codes()
-            own = np.fromiter((place[w] for keys in group.column("keys") for w in keys.as_py().split(b" ")), np.int64, len(counts))
-            keys = np.array(list(place), object)
+            found = [np.fromiter(map(place.__getitem__, _unzipped(names.as_py()).split(b" ")), np.int64) for names in group.column("keys")]
+            keys, own = np.array(list(place), object), np.concatenate(found)
         else:
-            keys, own = np.unique(_unpacked(group.column("keys"), np.uint64, sorted_cells=True), return_inverse=True)
+            keys, own = np.unique(np.concatenate([np.cumsum(k) for k in _unpacked(group.column("keys"), np.uint64)]), return_inverse=True)
         total = np.zeros(len(keys), np.int64)
-        np.add.at(total, own, counts)
+        np.add.at(total, own, np.concatenate(counts).astype(np.int64))
         frequent = np.flatnonzero(total >= min_count)
         ids = np.zeros(len(keys), np.int64)
         ids[frequent] = np.arange(len(frequent)) * buckets + bucket + 1
@@ -186,11 +193,13 @@ def _numbered(slices: DataFrame, buckets: int, min_count: int, words: bool) -> D
             found |= {"first": (keys[frequent] >> np.uint64(32)).astype(np.int64),
                       "second": (keys[frequent] & np.uint64(0xFFFFFFFF)).astype(np.int64)}
         answers = []
+        at = np.cumsum([0, *map(len, counts)])
         for slice_id, first, a, b in zip(group.column("slice").to_pylist(), group.column("first").to_pylist(), at, at[1:]):
             found_ids = ids[own[a:b]]
             known = np.flatnonzero(found_ids)
             if len(known):
-                answers.append((slice_id, (known + first).astype("<i4").tobytes(), found_ids[known].astype("<i4").tobytes()))
+                steps = np.diff(known + first, prepend=0)
+                answers.append((slice_id, _packed(steps.astype(np.uint32)), _packed(found_ids[known].astype(np.uint32))))
         answers = dict(zip(("slice", "codes", "ids"), zip(*answers)))
         kinds = {"lang": pa.string(), "slice": pa.int64(), "codes": pa.binary(), "ids": pa.binary(), "id": pa.int64(),
                  "a": pa.int64(), "first": pa.int64(), "second": pa.int64(), "word": pa.binary()}
