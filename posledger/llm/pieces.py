@@ -29,6 +29,7 @@ WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 UNKNOWN_COST = 10.0
 REMEMBERED_WORDS = 300_000
+NO_PIECE = -2
 
 
 def model_path() -> str:
@@ -53,42 +54,63 @@ class Vocabulary:
         for i, piece in self.pieces.items():
             self.output[i] = piece.replace(SPACE, " ").encode()
         self.known: dict[str, bytes] = {}
-        self.by_length = {}
+        self.by_length, self.begins = {}, {}  # begins: the first 16 bits of all keys, to rule out most substrings
         for size in sorted({len(p) for p in self.pieces.values()}, reverse=True):
             at = [k for k, i in enumerate(own) if len(self.pieces[i]) == size]
-            keys = _hashes(_characters([self.pieces[own[k]] for k in at]))[:, -1]
+            keys = _hashes(_characters([self.pieces[own[k]] for k in at]))[-1]
             order = np.argsort(keys)
+            self.begins[size] = np.zeros(1 << 16, bool)
+            self.begins[size][keys >> np.uint64(48)] = True
             self.by_length[size] = keys[order], scores[at][order], np.array(own)[at][order]
 
     def best_pieces(self, words: list[str]) -> list[list[int]]:
         """The highest-scoring pieces of words of equal length; of ties, that with the longer last
         piece. Characters without a piece become bytes."""
-        length = len(words[0])
+        return [np.frombuffer(ids, np.int32).tolist() for ids in self._solved(words)]
+
+    def _solved(self, words: list[str]) -> list[bytes]:
+        length, count = len(words[0]), len(words)
         prefix, found = _hashes(_characters(words)), []
         for size, (keys, scores, ids) in self.by_length.items():
             if size <= length:
-                power = BASE ** np.uint64(size)
-                substring = prefix[:, size:] - prefix[:, :-size] * power
-                at = np.minimum(np.searchsorted(keys, substring), len(keys) - 1)
-                hit = keys[at] == substring
-                found.append((size, np.where(hit, scores[at], -np.inf), np.where(hit, ids[at], -1)))
-        best = np.full((len(words), length + 1), -np.inf)
-        best[:, 0] = 0
-        last_size, last_id = np.ones((2, len(words), length + 1), np.int64) * [[[1]], [[-1]]]
+                substring = (prefix[size:] - prefix[:-size] * BASE ** np.uint64(size)).ravel()
+                maybe = np.flatnonzero(self.begins[size][substring >> np.uint64(48)])
+                at = np.minimum(np.searchsorted(keys, substring[maybe]), len(keys) - 1)
+                hit = keys[at] == substring[maybe]
+                maybe, at = maybe[hit], at[hit]
+                edges = np.searchsorted(maybe, np.arange(length - size + 2) * count)
+                found.append((size, maybe % count, scores[at], ids[at], edges))
+        best = np.full((length + 1, count), -np.inf)
+        best[0] = 0
+        last_size, last_id = np.ones((length + 1, count), np.int32), np.full((length + 1, count), -1, np.int32)
         for end in range(1, length + 1):
-            best[:, end] = -np.inf
-            for size, scores, ids in found:
-                if size <= end:
-                    total = best[:, end - size] + scores[:, end - size]
-                    better = total > best[:, end]
-                    best[better, end], last_size[better, end] = total[better], size
-                    last_id[better, end] = ids[better, end - size]
-            total = best[:, end - 1] + self.unknown
-            better = total > best[:, end]
-            best[better, end], last_size[better, end], last_id[better, end] = total[better], 1, -1
-        return [self._trace(w, sizes, ids) for w, sizes, ids in zip(words, last_size.tolist(), last_id.tolist())]
-
-    def _trace(self, word: str, sizes: list[int], ids: list[int]) -> list[int]:
+            for size, word, scores, ids, edges in found:
+                if size <= end and edges[end - size] < edges[end - size + 1]:
+                    own = slice(edges[end - size], edges[end - size + 1])
+                    total = best[end - size, word[own]] + scores[own]
+                    better = np.flatnonzero(total > best[end, word[own]])
+                    at = word[own][better]
+                    best[end, at], last_size[end, at], last_id[end, at] = total[better], size, ids[own][better]
+            total = best[end - 1] + self.unknown
+            better = total > best[end]
+            best[end, better], last_size[end, better], last_id[end, better] = total[better], 1, -1
+        return self._traced(words, last_size, last_id)
+
+    def _traced(self, words: list[str], last_size: np.ndarray, last_id: np.ndarray) -> list[bytes]:
+        """The pieces of all words, followed from their ends at once."""
+        end, every, steps = np.full(len(words), len(words[0])), np.arange(len(words)), []
+        while end.any():
+            steps.append(np.where(end > 0, last_id[end, every], NO_PIECE))
+            end = end - np.where(end > 0, last_size[end, every], 0)
+        ids = np.stack(steps[::-1], 1)
+        used = ids != NO_PIECE
+        packed, at = ids[used].astype(np.int32).tobytes(), (np.cumsum(used.sum(1)) * 4).tolist()
+        traced = [packed[a:b] for a, b in zip([0, *at], at)]
+        for i in np.flatnonzero((ids == -1).any(1)).tolist():
+            traced[i] = np.array(self._with_bytes(words[i], last_size[:, i].tolist(), last_id[:, i].tolist()), np.int32).tobytes()
+        return traced
+
+    def _with_bytes(self, word: str, sizes: list[int], ids: list[int]) -> list[int]:
         end, back = len(word), []
         while end:
             if ids[end] >= 0:
@@ -113,8 +135,7 @@ class Vocabulary:
         for length, words in by_length.items():
             step = 200_000 // length + 1
             for at in range(0, len(words), step):
-                found = self.best_pieces(words[at:at + step])
-                self.known.update(zip(words[at:at + step], [np.array(ids, np.int32).tobytes() for ids in found]))
+                self.known.update(zip(words[at:at + step], self._solved(words[at:at + step])))
         return [b"".join(map(self.known.__getitem__, own)) for own in split]
 
     def decode(self, ids: list[int]) -> str:
@@ -122,16 +143,17 @@ class Vocabulary:
 
 
 def _characters(words: list[str]) -> np.ndarray:
-    return np.frombuffer("".join(words).encode("utf-32-le"), "<u4").reshape(len(words), -1).astype(np.uint64)
+    """A row for each place, a column for each word."""
+    return np.frombuffer("".join(words).encode("utf-32-le"), "<u4").reshape(len(words), -1).T.astype(np.uint64)
 
 
 def _hashes(characters: np.ndarray) -> np.ndarray:
     """Rolling hashes of all prefixes, the empty one included."""
     mixed = (characters + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
     mixed ^= mixed >> np.uint64(32)
-    prefix = np.zeros((len(mixed), mixed.shape[1] + 1), np.uint64)
-    for i in range(mixed.shape[1]):
-        prefix[:, i + 1] = prefix[:, i] * BASE + mixed[:, i]
+    prefix = np.zeros((len(mixed) + 1, mixed.shape[1]), np.uint64)
+    for i, row in enumerate(mixed):
+        prefix[i + 1] = prefix[i] * BASE + row
     return prefix
 
 
