@@ -195,6 +195,27 @@ def hash_credentials(df: DataFrame, table: str, digest=None) -> DataFrame:
                        for c in df.columns])
 
 
+def till_password_digest(password: Column) -> Column:
+    """The digest by which tills know a password: two sums over its UTF-8 bytes, blanks and tabs left out,
+    as 16 hex digits. Null and empty passwords stay as they are."""
+    def keep32(number: Column) -> Column:  # higher bits never reach the digest
+        return number.bitwiseAND(F.lit(0xFFFFFFFF).cast("long"))
+
+    def step(sums: Column, at: Column) -> Column:
+        byte = F.conv(F.substr(text, at, F.lit(2)), 16, 10).cast("long")
+        first = keep32(sums["first"].bitwiseXOR((sums["first"] % 64 + sums["add"]) * byte + sums["first"] * 256))
+        second = keep32(sums["second"] + (sums["second"] * 256).bitwiseXOR(first))
+        after = F.struct(first.alias("first"), second.alias("second"), keep32(sums["add"] + byte).alias("add"))
+        return F.when(byte.isin(32, 9), sums).otherwise(after)
+
+    text = F.hex(F.encode(password, "UTF-8"))
+    start = F.struct(*[F.lit(value).cast("long").alias(name) for name, value in
+                       (("first", 1345345333), ("second", 305419889), ("add", 7))])
+    half = lambda number: F.lpad(F.lower(F.hex(number % (1 << 31))), 8, "0")
+    digest = F.aggregate(F.sequence(F.lit(1), F.length(text), F.lit(2)), start, step, lambda s: F.concat(half(s["first"]), half(s["second"])))
+    return F.when(F.length(password) > 0, digest).otherwise(password)
+
+
 # Constant that, when '1', keeps a stored business date instead of the current time.
 KEEP_DATE_CONSTANT = "Data_Time_From_File"
 

@@ -15,7 +15,8 @@ TILL_TABLES = (
     "receipt", "cash_shift", "receipt_item", "receipt_payment", "receipt_discounts",
     "receipt_item_discount", "receipt_item_tax", "excise_mark",
 )
-SERVER_TABLES = ("item_property", "web_order", "till_register", "goods_change")
+SERVER_TABLES = ("item_property", "web_order", "till_register", "goods_change", "till_user", "publish_log", "line_signal",
+                 "import_log")
 ALL_TABLES = TILL_TABLES + SERVER_TABLES
 
 
@@ -110,3 +111,19 @@ class Tables:
     @cached_property
     def goods_change(self) -> DataFrame:
         return read_table(self.spark, self.base, "goods_change")
+
+    @cached_property
+    def till_user(self) -> DataFrame:
+        return read_table(self.spark, self.base, "till_user")
+
+    @cached_property
+    def publish_log(self) -> DataFrame:
+        return read_table(self.spark, self.base, "publish_log")
+
+    @cached_property
+    def line_signal(self) -> DataFrame:
+        return read_table(self.spark, self.base, "line_signal")
+
+    @cached_property
+    def import_log(self) -> DataFrame:
+        return read_table(self.spark, self.base, "import_log")

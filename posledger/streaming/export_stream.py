@@ -1,11 +1,10 @@
 """Publish master-data changes continuously as they arrive.
 
-Each increment of the change feed is appended to a backlog of pending changes and
-merged into the stored article master (newest image wins, so a late change never
-overwrites a newer one). The export then runs over the whole backlog with the
-mailboxes as they stand: ready lines are published and their changes retired;
-changes of busy lines stay in the backlog. A ``rate`` source retries the backlog on
-a timer without new input. Every publish is logged per increment.
+Each increment of the change feed joins the pending changes and the stored article master, where the newest
+image wins, so a late change never overwrites a newer one. Then all ready lines are published;
+changes of busy lines stay pending. A ``rate`` source publishes on a timer without new input, and writes
+nothing when no line with changes is ready. See :mod:`posledger.plans.line_export` for how a
+restart neither loses nor repeats a delivery.
 """
 
 from __future__ import annotations
@@ -14,12 +13,8 @@ import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from posledger.operators.publish import (ARTICLE_COLUMNS, TABLE_WITH_INTERNAL_COLUMNS, line_rows,
-                                         publish_columns, upsert_master)
-from posledger.plans.export_job import export_batch
-from posledger.plans.state import JobStore
+from posledger.plans.line_export import LineExport
 from posledger.streaming.common import Ticker, start_stream
 
 
@@ -31,75 +26,32 @@ PUBLISHED_SCHEMA = ("line_id int, mode string, item_id bigint, item string, name
 class ExportStream:
     def __init__(self, spark: SparkSession, change_source: str, till_register: Callable[[], DataFrame],
                  mailbox: Callable[[], DataFrame], target: str, manager_id: int = 1,
-                 send: Callable[[DataFrame], None] | None = None):
-        """``till_register()`` and ``mailbox()`` give these tables as they stand at each publish;
-        ``send`` stores the mailboxes after it, so that lines with a new signal count as busy."""
+                 send: Callable[[DataFrame], None] | None = None, tables: dict[str, Callable[[], DataFrame]] | None = None):
+        """See :class:`LineExport` for the arguments. ``send`` should store the signals in the mailboxes, so
+        that lines count as busy until they take them."""
         self.spark, self.source, self.target = spark, change_source, target
-        self.till_register, self.mailbox, self.manager_id, self.send = till_register, mailbox, manager_id, send
-        self.store = JobStore(spark, target)
+        self.export = LineExport(spark, f"{target}/export", till_register, mailbox, tables, manager_id, send=send)
         self.lock = threading.Lock()
 
-    def _publish(self) -> None:
-        """Export the newest backlog and store what is left of it as the next one.
-
-        The export of a backlog is logged once it is finished. After a stop between publishing
-        and retiring, the next run only retires.
-        """
-        version, backlog = self.store.latest("backlog")
-        if backlog is None or backlog.isEmpty():
-            return
-        run = JobStore(self.spark, self.store.path(f"runs/batch_id={version}"))
-        if self.store.latest("published")[0] < version:
-            published = export_batch(self.spark, backlog, self.till_register(), self.mailbox(), run.root,
-                                     self.manager_id, master=self.store.latest("master")[1])
-            signals = run.read("mailbox")
-            if self.send is not None and signals is not None:
-                self.send(signals)
-            self.store.write_version(published, "published", version)
-        remaining = run.read("pending_changes")
-        kept = backlog if remaining is None else backlog.join(remaining.select("change_id"), "change_id", "left_semi")
-        self.store.write_version(kept.select(*backlog.columns), "backlog", version + 1)
-
     def _increment(self, df: DataFrame, increment: int) -> None:
-        """Add the changes of an increment to the backlog, unless an earlier try did, and publish."""
         with self.lock:
-            taken = self.store.latest("increment")[0]
-            if increment + 1 > taken:
-                version, backlog = self.store.latest("backlog")
-                incoming = df.dropDuplicates(["change_id"])
-                cols = ["item_id", "change_id", "changed_at", *ARTICLE_COLUMNS]
-                master_version, master = self.store.latest("master")
-                base = incoming.select(*cols) if master is None else master.select(*cols)
-                self.store.write_version(upsert_master(base, incoming), "master", master_version + 1)
-                merged = incoming if backlog is None else backlog.unionByName(incoming).dropDuplicates(["change_id"])
-                self.store.write_version(merged, "backlog", version + 1)
-                self.store.write_version(incoming.select("change_id").limit(0), "increment", increment + 1)
-            self._publish()
+            self.export.take(df, increment)
+            self.export.publish()
 
     def start(self, schema, trigger: dict | None = None):
         stream = self.spark.readStream.schema(schema).parquet(self.source)
-        return start_stream(stream, self._increment, self.store.path("_checkpoint"),
-                            trigger or {"availableNow": True})
+        return start_stream(stream, self._increment, f"{self.target}/_checkpoint", trigger or {"availableNow": True})
 
     def retry_once(self) -> None:
-        """One timer tick: publish the backlog again with the mailboxes as they stand."""
+        """One timer tick: publish what is pending with the mailboxes as they stand."""
         with self.lock:
-            self._publish()
+            self.export.publish()
 
     def start_retry(self, interval: str = "30 seconds"):
-        return Ticker(self.spark, self._publish, self.lock, self.store.path("_retry_checkpoint"),
-                      interval).start()
+        return Ticker(self.spark, self.export.publish, self.lock, f"{self.target}/_retry_checkpoint", interval).start()
 
     def line_tables(self) -> DataFrame:
-        """What the ready lines' items tables hold once everything is delivered.
-
-        Every article delivered to a line, shown with its newest image from the
-        master; a line that received any full reload holds every article. This is
-        the rows one export over the whole feed would publish to the same lines.
-        """
-        log = self.store.read("published")
-        master = self.store.latest("master")[1]
-        if log is None or master is None:
-            return self.spark.createDataFrame([], PUBLISHED_SCHEMA)
-        delivered = log.select("line_id", "item_id", (F.col("mode") == "full").alias("full"))
-        return publish_columns(line_rows(delivered, master), TABLE_WITH_INTERNAL_COLUMNS)
+        """Every article delivered to a line, with its newest image: the rows that one export over the whole
+        feed would publish to the same lines."""
+        found = self.export.delivered()
+        return self.spark.createDataFrame([], PUBLISHED_SCHEMA) if found is None else found
