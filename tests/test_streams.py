@@ -10,6 +10,8 @@ from posledger.operators.facts import ledger, payment_facts, sale_facts
 from posledger.operators.reconcile import receipt_mismatches
 from posledger.plans.import_job import import_batch
 from posledger.plans.state import JobStore
+from posledger.plans import versions
+from posledger.plans.versions import VersionedTables
 from posledger.plans.views import TillView
 from posledger.sources.tables import Tables
 from posledger.streaming.export_stream import ExportStream
@@ -117,6 +119,10 @@ def test_mismatch_stream_rechecks_when_payments_land_late(spark, data_dir):
     assert sorted_rows(got.collect()) == sorted_rows(expected.collect())
 
 
+def _files(folder):
+    return {os.path.join(d, f) for d, _, names in os.walk(folder) for f in names}
+
+
 def test_export_stream_delivers_each_change_once(spark, data_dir):
     tables = Tables(spark, os.path.join(data_dir, "sf0.001"))
     idle = spark.createDataFrame([], "line_id int, signal string, version int")  # no line is busy
@@ -124,33 +130,73 @@ def test_export_stream_delivers_each_change_once(spark, data_dir):
     job = ExportStream(spark, "unused", lambda: tables.till_register, lambda: idle, tempfile.mkdtemp(prefix="eonce-"),
                        send=lambda signals: sent.append(signals.count()))
     job._increment(tables.goods_change, 0)
-    published = job.store.read("published").count()
+    published = job.export.line_table("items").count()
     assert published > 0 and len(sent) == 1 and sent[0] > 0
+    files = _files(job.target)
     job.retry_once()
     job.retry_once()
     job._increment(tables.goods_change, 0)  # the same increment again, as after a stop
-    assert job.store.read("published").count() == published and len(sent) == 1
+    assert job.export.line_table("items").count() == published and len(sent) == 1
+    assert _files(job.target) == files  # nothing was pending for a ready line, so nothing was written
 
 
-def test_export_stream_resumes_between_publishing_and_retiring(spark, data_dir, monkeypatch):
+def test_export_stream_survives_a_stop_at_any_write(spark, data_dir, monkeypatch):
     tables = Tables(spark, os.path.join(data_dir, "sf0.001"))
     idle = spark.createDataFrame([], "line_id int, signal string, version int")
-    job = ExportStream(spark, "unused", lambda: tables.till_register, lambda: idle, tempfile.mkdtemp(prefix="estop-"))
-    whole = JobStore.write_version
-
-    def stops(self, df, name, version):
-        if name == "backlog" and version == 2:
-            raise RuntimeError("stopped for the test")
-        return whole(self, df, name, version)
-
-    monkeypatch.setattr(JobStore, "write_version", stops)
-    with pytest.raises(RuntimeError):
+    write = VersionedTables._write
+
+    def run(target, allowed):
+        """A stream that stops at one write, then a new one with a timer tick and the increment again."""
+        sent = {}
+        new = lambda: ExportStream(spark, "unused", lambda: tables.till_register, lambda: idle, target, send=lambda signals: sent.update(
+            {(r.run_id, r.line_id): r.signal for r in signals.collect()}))
+        left = [allowed]
+
+        def stops(self, rows, path):
+            left[0] -= 1
+            if left[0] < 0:
+                raise RuntimeError("stopped for the test")
+            write(self, rows, path)
+
+        monkeypatch.setattr(VersionedTables, "_write", stops)
+        try:
+            new()._increment(tables.goods_change, 0)
+            stopped = False
+        except RuntimeError:
+            stopped = True
+        monkeypatch.setattr(VersionedTables, "_write", write)
+        job = new()
+        job.retry_once()
         job._increment(tables.goods_change, 0)
-    published = job.store.read("published").count()
-    monkeypatch.setattr(JobStore, "write_version", whole)
-    job._increment(tables.goods_change, 0)
-    assert job.store.read("published").count() == published
-    assert job.store.latest("backlog")[1].count() < tables.goods_change.count()
+        state = job.export.state
+        rows = {name: sorted_rows(df.collect()) for name, df in (
+            ("items", job.export.line_table("items")), ("delivered", state.log("delivered")), ("pending", state.table("pending")))}
+        return stopped, sent, rows, state.value("runs")
+
+    whole = run(tempfile.mkdtemp(prefix="estop-"), 1000)
+    assert not whole[0] and len(whole[1]) > 0 and len(whole[2]["items"]) > 0 and whole[3] == 1
+    for allowed in range(0, 100, 2):
+        found = run(tempfile.mkdtemp(prefix="estop-"), allowed)
+        assert found[1:] == whole[1:]
+        if not found[0]:
+            break
+    assert allowed > 4
+
+
+def test_export_files_stay_bounded(spark, data_dir, monkeypatch):
+    tables = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    idle = spark.createDataFrame([], "line_id int, signal string, version int")
+    monkeypatch.setattr(versions, "PARTS", 3)
+    job = ExportStream(spark, "unused", lambda: tables.till_register, lambda: idle, tempfile.mkdtemp(prefix="ebound-"))
+    changes = tables.goods_change.where("lower(trim(mode)) <> 'full'").distinct()
+    parts = 10
+    folders = []
+    for n in range(parts):
+        job._increment(changes.where((F.col("change_id") % parts) == n), n)
+        folders.append(len({os.path.dirname(f) for f in _files(job.target)}))
+    assert folders[-1] == folders[-4] <= 9 * 3  # nine tables, three folders each
+    once = export_batch(spark, changes, tables.till_register, idle, tempfile.mkdtemp(prefix="ebatch-"))
+    assert sorted_rows(job.line_tables().collect()) == sorted_rows(once.collect())
 
 
 def test_skipped_items_keep_their_changes(spark, data_dir):
