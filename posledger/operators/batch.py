@@ -21,6 +21,8 @@ from posledger.keys import RECEIPT_KEY
 from posledger.sources.tables import Tables
 
 OPEN, IMPORTED = 0, 1
+# Column metadata that marks the receipts of a batch slice; it stays with them when they are stored.
+SLICE = "batch_slice"
 
 
 def _pending(receipt: DataFrame, other: list[str]) -> DataFrame:
@@ -29,8 +31,11 @@ def _pending(receipt: DataFrame, other: list[str]) -> DataFrame:
     The open rows are tagged 0; imported rows are tagged 1 only for keys that also
     have open rows (a semi-join probing the open keys). One group-by over that small
     union decides each key; a key with several differing open rows takes its
-    smallest row.
+    smallest row. In a batch slice all open rows are pending, so nothing else is looked at.
     """
+    if is_slice(receipt):
+        own = receipt.filter(F.col("ext_processed") == OPEN).groupBy(*RECEIPT_KEY)
+        return own.agg(F.min(F.struct(*other)).alias("_row")) if other else own.agg(F.lit(0).alias("_done"))
     open_rows = receipt.filter(F.col("ext_processed") == OPEN).select(*RECEIPT_KEY, *other)
     done = (receipt.filter(F.col("ext_processed") == IMPORTED).select(*RECEIPT_KEY)
             .join(open_rows.select(*RECEIPT_KEY), RECEIPT_KEY, "left_semi"))
@@ -42,6 +47,11 @@ def _pending(receipt: DataFrame, other: list[str]) -> DataFrame:
     return tagged.groupBy(*RECEIPT_KEY).agg(*aggs).filter(F.col("_done") == 0)
 
 
+def is_slice(receipt: DataFrame) -> bool:
+    """Whether ``receipt`` is a batch slice, whose open rows are the batch and nothing else."""
+    return bool(receipt.schema["ext_processed"].metadata.get(SLICE))
+
+
 def pending_keys(receipt: DataFrame) -> DataFrame:
     """Keys ``(cash_id, id)`` of receipts that are not yet imported."""
     return _pending(receipt, []).select(*RECEIPT_KEY)
@@ -65,8 +75,10 @@ def of_open_receipts(child: DataFrame, receipt: DataFrame) -> DataFrame:
 
     Both sides are filtered scans, so Spark can build a runtime Bloom filter from the open
     receipts and drop the child's history before it is shuffled. The caller's own join on the
-    same key then decides which of these receipts are pending.
+    same key then decides which of these receipts are pending. Beside a batch slice that join is enough.
     """
+    if is_slice(receipt):
+        return child
     keys = receipt.filter(F.col("ext_processed") == OPEN).select("cash_id", F.col("id").alias("receipt_header"))
     return semi_join(child, keys, ["cash_id", "receipt_header"])
 
@@ -99,7 +111,7 @@ def batch_slice(receipt: DataFrame, keys: DataFrame) -> DataFrame:
                  .unionByName(others.join(carried, business, "left_anti")
                               .join(refs, RECEIPT_KEY, "left_semi").select(*cols))
                  .withColumn("ext_processed", F.lit(1).cast("int")).select(*cols))
-    return mine.unionByName(looked_up)
+    return mine.unionByName(looked_up).withMetadata("ext_processed", {SLICE: True})
 
 
 def receipt_business_keys(receipt: DataFrame, extra: list[str] | None = None) -> DataFrame:

@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 
 from posledger.keys import BUSINESS_KEY, RECEIPT_KEY
 from posledger.operators.batch import batch_slice, is_pending_shift, pending_headers, pending_keys, semi_join
-from posledger.operators.extract import batch_receipts, item_excise_facts
+from posledger.operators.contents import staged_contents
+from posledger.operators.extract import batch_excise_receipts, batch_logins, batch_receipts, item_excise_facts
 from posledger.operators.facts import item_discount_facts, payment_facts, receipt_discount_facts, sale_facts
 from posledger.operators.orders import link_online_orders
 from posledger.operators.posting import close_shifts, post_receipts
 from posledger.operators.reports import batch_sets, shift_summary, z_report
 from posledger.plans.reconcile_job import key_totals, null_safe_join, reconcile
 from posledger.plans.state import JobStore, replaced_by_key
+from posledger.plans.versions import VersionedTables
 from posledger.plans.views import TillView, current_view
 from posledger.session import run_folder
 from posledger.sources.sinks import stage_table
@@ -74,15 +76,38 @@ def _sliced(view: TillView, keys: DataFrame, store: JobStore, batch_id: int) ->
                             **{name.removeprefix("slices/"): rows for name, rows in cuts.items()})
 
 
-def stage_batch(view: TillView, store: JobStore, batch_id: int) -> None:
-    """Store every set that the back office takes over, one table ``staged/<name>`` each. Sale and
-    payment facts have tables of their own."""
-    sets = {name: df for name, df in batch_sets(view.receipt, view).items()
-            if name not in ("sale_facts", "payment_facts")}
+def batch_staging(view: TillView) -> dict[str, DataFrame]:
+    """Every set that the back office takes over, by name, but for sale and payment facts, which have tables of
+    their own."""
+    sets = {name: df for name, df in batch_sets(view.receipt, view).items() if name not in ("sale_facts", "payment_facts")}
     sets["item_excise_facts"] = item_excise_facts(view.receipt, view.receipt_item, view.excise_mark, view.till_register)
     sets["shift_summary"] = shift_summary(sets["batch_shifts"])
     sets["z_report"] = z_report(view.receipt)
-    store.write_all({f"staged/{name}": df for name, df in sets.items()}, batch_id)
+    return sets
+
+
+def stage_import_batch(spark: SparkSession, landed: TillView, sessions: DataFrame, excise_receipts: DataFrame,
+                       target: str) -> DataFrame:
+    """Stage all that an import carries for its pending receipts under ``target``, and report it per receipt.
+
+    The batch is fixed first, and the tables are cut down to it. ``sessions`` are cashier sessions
+    and ``excise_receipts`` excise receipt records. The new sets replace those of the batch before, all at once;
+    read them with :class:`VersionedTables`.
+    """
+    store = JobStore(spark, run_folder(spark, "stage_import_batch"))
+    view = _sliced(landed, store.write_batch(pending_keys(landed.receipt), "batch_keys", 1), store, 1)
+    sets = batch_staging(view)
+    sets["batch_logins"] = batch_logins(view.receipt, view.cash_shift, sessions)
+    sets["batch_excise_receipts"] = batch_excise_receipts(view.receipt, excise_receipts)
+    sets["order_links"] = link_online_orders(view.receipt, view.receipt_item, view.item_property, view.web_order)
+    staging = VersionedTables(spark, target)
+    staging.commit(sets)
+    return staged_contents(view.receipt, view.cash_shift, {name: staging.table(name) for name in sets})
+
+
+def stage_batch(view: TillView, store: JobStore, batch_id: int) -> None:
+    """Store the batch's sets, one table ``staged/<name>`` each."""
+    store.write_all({f"staged/{name}": df for name, df in batch_staging(view).items()}, batch_id)
 
 
 def snapshot_facts(view: TillView, store: JobStore) -> DataFrame:
