@@ -28,8 +28,9 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 UNKNOWN_COST = 10.0
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 150_000
 NO_PIECE = -2
+NO_IDS = np.zeros(0, np.int32)
 
 
 def model_path() -> str:
@@ -48,12 +49,13 @@ class Vocabulary:
             weights = 1 / (2.7 - scores)
             scores = np.log(weights / weights.sum())
         self.unknown = scores.min() - UNKNOWN_COST
-        self.output = [b""] * len(ids)
+        self.output = np.full(len(ids), b"", object)
         for value, i in self.bytes.items():
             self.output[i] = bytes([value])
         for i, piece in self.pieces.items():
             self.output[i] = piece.replace(SPACE, " ").encode()
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         self.by_length, self.begins = {}, {}  # begins: the first 16 bits of all keys, to rule out most substrings
         for size in sorted({len(p) for p in self.pieces.values()}, reverse=True):
             at = [k for k, i in enumerate(own) if len(self.pieces[i]) == size]
@@ -128,18 +130,21 @@ class Vocabulary:
         remembered."""
         split = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+            self.known, self.earlier = {}, self.known
         by_length: dict[int, list[str]] = {}
-        for word in {w for own in split for w in own}.difference(self.known):
-            by_length.setdefault(len(word), []).append(word)
+        for word in set().union(*split).difference(self.known):
+            if word in self.earlier:
+                self.known[word] = self.earlier[word]
+            else:
+                by_length.setdefault(len(word), []).append(word)
         for length, words in by_length.items():
             step = 200_000 // length + 1
             for at in range(0, len(words), step):
                 self.known.update(zip(words[at:at + step], self._solved(words[at:at + step])))
         return [b"".join(map(self.known.__getitem__, own)) for own in split]
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join([self.output[i] for i in ids]).decode(errors="replace")[1:]
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(self.output[ids].tolist()).decode(errors="replace")[1:]
 
 
 def _characters(words: list[str]) -> np.ndarray:
@@ -188,7 +193,7 @@ def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
 
     def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches, 500):
-            texts = [_vocabulary(path).decode(ids or []) for ids in batch.column("ids").to_pylist()]
+            texts = [_vocabulary(path).decode(ids.values.to_numpy(zero_copy_only=False) if ids.is_valid else NO_IDS) for ids in batch.column("ids")]
             yield batch.append_column("text", pa.array(texts, pa.string()))
 
     encoded = encoded.drop("text")
