@@ -102,9 +102,12 @@ class LineExport:
         if before is not None:
             manifest = before.join(manifest, ["line_id", "table_name"], "left_anti").unionByName(manifest)
 
-        def current(log: str, rows: DataFrame) -> DataFrame:
+        def current(log: str, new: DataFrame, older: DataFrame) -> DataFrame:
             name = log.removeprefix("lines/")
-            return rows if name == log else rows.join(manifest.where(F.col("table_name") == name), ["line_id", "run_id"], "left_semi")
+            if name == log:
+                return new.unionByName(older).distinct()
+            still_held = older.join(manifest.where(F.col("table_name") == name), ["line_id", "run_id"], "left_semi")
+            return new.unionByName(still_held, allowMissingColumns=True)
 
         for name, rows in payloads.items():
             logs[f"lines/{name}"] = rows.join(ready, "line_id", "left_semi").select(*rows.columns, F.lit(run).cast("long").alias("run_id"))

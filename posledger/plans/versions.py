@@ -64,9 +64,9 @@ class VersionedTables:
 
     def commit(self, tables: dict[str, DataFrame] | None = None, logs: dict[str, DataFrame] | None = None,
                values: dict[str, int] | None = None,
-               keep: Callable[[str, DataFrame], DataFrame] = lambda name, rows: rows) -> None:
-        """Replace ``tables`` and ``values`` and add to ``logs``, all at once. ``keep`` says which older rows
-        of a log are taken along."""
+               merge: Callable[[str, DataFrame, DataFrame], DataFrame] = lambda name, new, older: new.unionByName(older)) -> None:
+        """Replace ``tables`` and ``values`` and add to ``logs``, all at once. ``merge`` joins the new rows of a
+        log with the older ones that they take along, and may drop or sum rows."""
         record = deepcopy(self.record())
         record["number"] += 1
         record["values"] |= values or {}
@@ -78,7 +78,7 @@ class VersionedTables:
         for name, rows in (logs or {}).items():
             version, schema = record["logs"].get(name, (0, None))
             if version + 2 > PARTS:  # the next commit replaces this part
-                rows = rows.unionByName(keep(name, self._read(name, [(version + 2) % PARTS], schema)), allowMissingColumns=True)
+                rows = merge(name, rows, self._read(name, [(version + 2) % PARTS], schema))
             record["logs"][name] = (version + 1, rows.schema.json())
             writes[f"{name}/slot={(version + 1) % PARTS}"] = rows
         with ThreadPoolExecutor(4) as pool:

@@ -14,11 +14,13 @@ from posledger.plans import versions
 from posledger.plans.versions import VersionedTables
 from posledger.plans.views import TillView
 from posledger.sources.tables import Tables
+from posledger.streaming.daily_sales import DAILY_SALES_SQL, DailySalesStream
 from posledger.streaming.export_stream import ExportStream
 from posledger.streaming.import_stream import ImportStream
 from posledger.streaming.mismatch_stream import current_mismatches, mismatch_stream
 from posledger.plans.export_job import export_batch
-from tests.helpers import sorted_rows
+from tests.conftest import duck_views
+from tests.helpers import assert_same_rows, sorted_rows
 
 PARTS = 3
 
@@ -199,6 +201,27 @@ def test_export_files_stay_bounded(spark, data_dir, monkeypatch):
     assert sorted_rows(job.line_tables().collect()) == sorted_rows(once.collect())
 
 
+def test_daily_sales_count_each_receipt_once(spark, data_dir, monkeypatch):
+    base = os.path.join(data_dir, "sf0.001")
+    tables = Tables(spark, base)
+    work = tempfile.mkdtemp(prefix="dsales-")
+    landing, files = os.path.join(work, "receipt"), _split(tables.receipt, "local_number", work)  # days arrive out of order
+    os.makedirs(landing)
+    monkeypatch.setattr(versions, "PARTS", 3)
+    new = lambda: DailySalesStream(spark, landing, lambda: TillView.of(tables), os.path.join(work, "job"))
+    write = VersionedTables._write
+    for n, path in enumerate([*files, files[0]]):  # the first file lands twice
+        _land(spark, path, landing, n)
+        if n == 1:  # stop before the record of the increment is written
+            monkeypatch.setattr(VersionedTables, "_write", lambda self, rows, path: None if path.startswith("_commits") else write(self, rows, path))
+            job = new()
+            job.start().awaitTermination()
+            monkeypatch.setattr(VersionedTables, "_write", write)
+            new()._increment(spark.read.schema(tables.receipt.schema).parquet(os.path.join(landing, "part=001")), 1)
+        new().start().awaitTermination()
+    assert_same_rows(new().sales(), duck_views(base).sql(DAILY_SALES_SQL))
+
+
 def test_skipped_items_keep_their_changes(spark, data_dir):
     tables = Tables(spark, os.path.join(data_dir, "sf0.001"))
     idle = spark.createDataFrame([], "line_id int, signal string, version int")
