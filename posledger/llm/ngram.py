@@ -1,11 +1,12 @@
-"""An interpolated modified Kneser-Ney bigram model of the corpus, and text scores under it.
-
-Words are 64-bit hashes. Spark tasks count pairs of neighbouring words in arrays and send each
-pair to the bucket of its first word; the pairs of a very frequent word are spread over many
-buckets. What a bucket learns about its words is summed per word in a second exchange. Each
-bucket ends as sorted arrays of hashes with their counts in the cluster's shared folder. Scoring
-tasks map these files into memory, so a worker holds only the pages that it looks at, and the
-driver holds only a few totals.
+"""An interpolated modified Kneser-Ney model of word triples of the corpus, and text scores under it.
+
+Words are 64-bit hashes. Spark tasks count triples of neighbouring words in arrays and send each to
+the bucket of its middle word, where both what follows a pair of words and how many words come
+before a pair are known. A frequent middle word has as many buckets as its share of the corpus
+takes; what these find about its pairs, and what all buckets find about single words, is summed in
+a second exchange. Each bucket ends as sorted hash arrays with their counts in the cluster's shared
+folder. Scoring tasks map these files into memory, so a worker holds only the pages that it looks
+at, and the driver holds only totals and the frequent words.
 """
 
 from __future__ import annotations
@@ -22,16 +23,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posledger.llm.common import documents, fold, in_parts, packed_rows, runs, save_arrays, unpacked_rows, utf8
+from posledger.llm.common import documents, fold, in_parts, runs, save_arrays, utf8
 from posledger.session import run_folder
 
-START, END = np.uint64(1), np.uint64(2)
+START, END = np.uint64(1 << 62), np.uint64(1 << 63)  # told apart by the bits that are stored
 MIX = np.uint64(0x9E3779B97F4A7C15)  # odd, so that multiplying loses nothing
-TOKENS_PER_BUCKET = 1_500_000
-TOKENS_AT_ONCE = 1_500_000
-SPREAD = np.uint64(64)
-#: Words above this share of a sample of texts are spread; any choice gives the same model.
-FREQUENT_SHARE, SAMPLE_TEXTS = 0.002, 500
+TOKENS_PER_BUCKET = 2_000_000
+TOKENS_AT_ONCE = 2_000_000
+#: Words above this share of a sample of texts may have several buckets; any choice gives the same model.
+FREQUENT_SHARE, SAMPLE_TEXTS, SAMPLE_BYTES = 0.002, 500, 100_000
+WORDS, PAIRS, TIMES = range(3)  # what a row of the second exchange is about
+LARGE = 255  # counts from here on are kept apart
 
 
 def words(text: bytes) -> np.ndarray:
@@ -40,7 +42,14 @@ def words(text: bytes) -> np.ndarray:
     return np.append(np.fromiter(map(xxhash.xxh64_intdigest, own), np.uint64, len(own)), END)
 
 
-def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+def _before(tokens: np.ndarray) -> np.ndarray:
+    """For each token of texts that end with END, the token before it, or START."""
+    found = np.r_[START, tokens[:-1]]
+    found[found == END] = START
+    return found
+
+
+def _join(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     key = (first * MIX) ^ second
     return (key ^ (key >> np.uint64(32))) * MIX
 
@@ -51,39 +60,80 @@ def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Layout:
-    """Which bucket a pair belongs to."""
+    """Which bucket holds what. ``spread`` says how many buckets each of the sorted frequent words has."""
     buckets: int
     frequent: np.ndarray
+    spread: np.ndarray
+
+    def rank(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each word among the frequent ones, -1 for others."""
+        if not len(self.frequent):
+            return np.full(len(keys), -1)
+        place = np.minimum(np.searchsorted(self.frequent, keys), len(self.frequent) - 1)
+        return np.where(self.frequent[place] == keys, place, -1)
+
+    def of_triples(self, first: np.ndarray, middle: np.ndarray, last: np.ndarray) -> np.ndarray:
+        rank = self.rank(middle)
+        common = np.flatnonzero(rank >= 0)
+        own = middle.copy()
+        other = np.where(middle[common] == START, last[common], first[common])
+        own[common] += other * MIX % self.spread[rank[common]]
+        return _bucket(own, self.buckets)
+
+    def of_pairs(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Pairs after a frequent word are stored with their second word, in buckets of their own."""
+        return np.where(self.rank(first) < 0, _bucket(first, self.buckets), self.buckets + _bucket(second, self.buckets))
+
+
+def _sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sorted distinct keys, where each occurs first, and the sums of their values."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    at = runs(keys)[:-1]
+    return keys[at], order[at], *[np.add.reduceat(v[order].astype(np.int64), at) if len(at) else np.zeros(0, np.int64) for v in values]
 
-    def of(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        common = np.isin(first, self.frequent)
-        return _bucket(np.where(common, first + second % SPREAD, first), self.buckets)
 
+def _times(counts: np.ndarray) -> np.ndarray:
+    """How many counts are 1, 2, 3 and 4."""
+    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5].astype(np.int64)
 
-def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct sorted keys, and the sums of their values."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    at = runs(keys)[:-1]
-    return keys[at], *[np.add.reduceat(v[order].astype(np.int64), at) if len(at) else v.astype(np.int64) for v in values]
 
+def _pack(values: np.ndarray) -> bytes:
+    """The 64-bit ``values`` with their first bytes together, then their second bytes and so on: small numbers shrink."""
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    return len(values).to_bytes(8, "little") + (pa.compress(planes, codec="zstd", asbytes=True) if planes else b"")
 
-def _count_pairs(docs: DataFrame, text_col: str, layout: Layout) -> DataFrame:
+
+def _unpack(cell: bytes) -> np.ndarray:
+    n = int.from_bytes(cell[:8], "little")
+    planes = pa.decompress(cell[8:], n * 8, codec="zstd", asbytes=True) if n else b""
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, n).T).view("<u8").ravel()
+
+
+def _count_triples(docs: DataFrame, text_col: str, layout: Layout) -> DataFrame:
+    """A row per task and bucket: the words in it, and its triples as places among these. The first two
+    words are given once for all triples that share them."""
     def flush(texts: list[np.ndarray]) -> pa.RecordBatch:
-        second = np.concatenate(texts)
-        first = np.r_[START, second[:-1]]
-        first[1:][second[:-1] == END] = START
-        _, at, n = np.unique(_pair(first, second), return_index=True, return_counts=True)
-        first, second = first[at], second[at]
-        bucket = layout.of(first, second)
-        order = np.lexsort((first, bucket))
-        first, bucket = first[order], bucket[order]
-        # the first word is sent once for all its pairs in a bucket
-        at_word = np.union1d(runs(first), runs(bucket))
-        sizes, of_word = np.diff(at_word), bucket[at_word[:-1]]
-        pairs = packed_rows({"second": second[order], "n": n[order].astype(np.uint32)}, bucket)
-        firsts = packed_rows({"first": first[at_word[:-1]], "size": sizes.astype(np.uint32)}, of_word)
-        return pa.record_batch([*pairs.columns, *firsts.columns[1:]], ["bucket", "second", "n", "first", "size"])
+        last = np.concatenate(texts)
+        middle = _before(last)
+        first = _before(middle)
+        first[middle == START] = START
+        _, at, n = _sums(_join(_join(first, middle), last), np.ones(len(last), np.int64))
+        first, middle, last = first[at], middle[at], last[at]
+        bucket = layout.of_triples(first, middle, last)
+        order = np.argsort(bucket, kind="stable")
+        rows = []
+        edges = runs(bucket[order])
+        for a, b in zip(edges, edges[1:]):
+            own = order[a:b]
+            known, place = np.unique(np.concatenate([first[own], middle[own], last[own]]), return_inverse=True)
+            one, two, three = place.reshape(3, -1)
+            context = two * len(known) + one
+            by = np.argsort(context, kind="stable")
+            at = runs(context[by])
+            rows.append([int(bucket[own[0]]), *map(_pack, (known, one[by[at[:-1]]], np.diff(two[by[at[:-1]]], prepend=0), np.diff(at),
+                                                           three[by], n[own[by]]))])
+        return pa.record_batch([pa.array(c) for c in zip(*rows)], ["bucket", "words", "first", "middle", "size", "last", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -97,52 +147,92 @@ def _count_pairs(docs: DataFrame, text_col: str, layout: Layout) -> DataFrame:
         if held:
             yield flush(held)
 
-    return docs.select(text_col).mapInArrow(count, "bucket long, second binary, n binary, first binary, size binary")
+    return docs.select(text_col).mapInArrow(
+        count, "bucket long, words binary, first binary, middle binary, size binary, last binary, n binary")
+
+
+def _triples(table: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+    for row in table.to_pylist():
+        known, first, middle, size, last, n = (_unpack(row[c]) for c in ("words", "first", "middle", "size", "last", "n"))
+        size = size.astype(np.int64)
+        yield np.repeat(known[first], size), np.repeat(known[np.cumsum(middle)], size), known[last], n
 
 
-def _save_pairs(folder: str, buckets: int):
-    """Merge the pairs of a bucket, save them, and report on their words to the words' buckets."""
+def _save(folder: str, part: str, bucket: int, keys: np.ndarray, *counts: np.ndarray) -> None:
+    """Save sorted ``keys`` by 48 of their bits: where each value of the first 16 starts, and the next 32
+    of each key. Few counts are large, so a byte holds a count and large ones are listed apart."""
+    values = np.stack(counts, 1).ravel()
+    large = np.flatnonzero(values >= LARGE)
+    save_arrays(folder, f"{part}-{bucket}", start=np.searchsorted(keys >> np.uint64(48), np.arange(65_537, dtype=np.uint64)),
+                key=(keys >> np.uint64(16)).astype(np.uint32), n=np.minimum(values, LARGE).astype(np.uint8),
+                large=np.stack([large, values[large]]))
+
+
+@lru_cache(4096)
+def _mapped(folder: str, part: str, bucket: int) -> list[np.ndarray] | None:
+    paths = [f"{folder}/{name}-{part}-{bucket}.npy" for name in ("start", "key", "n", "large")]
+    return [np.load(path, mmap_mode="r") for path in paths] if os.path.exists(paths[-1]) else None
+
+
+def _save_triples(folder: str, layout: Layout):
+    """Merge and save a bucket's triples and all that they tell, and report on words and on pairs after frequent words."""
     def save(table: pa.Table) -> pa.Table:
-        first = np.repeat(unpacked_rows(table, "first", np.uint64), unpacked_rows(table, "size", np.uint32))
-        second, n = unpacked_rows(table, "second", np.uint64), unpacked_rows(table, "n", np.uint32)
-        keys = _pair(first, second)
-        order = np.argsort(keys)
-        at = runs(keys[order])[:-1]
-        n = np.add.reduceat(n[order].astype(np.int64), at)
-        first, second, keys = first[order[at]], second[order[at]], keys[order[at]]
-        save_arrays(folder, str(table.column("bucket")[0].as_py()), pair=keys, pair_n=n.astype(np.uint32))
-        one = np.ones(len(n), np.int64)
-        after = _summed(first, n, n == 1, n == 2, n > 2)  # how often other words follow
-        before = _summed(second, n, one)  # how often the word occurs, and after how many words
-        report = []
-        for kind, (key, *sums) in enumerate((after, before)):
-            bucket = _bucket(key, buckets)
-            order = np.argsort(bucket, kind="stable")
-            rows = packed_rows({"word": key[order], **{f"v{i}": v[order].astype(np.uint32) for i, v in enumerate(sums)}}, bucket[order])
-            report.append(pa.Table.from_batches([rows]).append_column("kind", pa.array([kind] * len(rows))))
-        times = np.bincount(np.minimum(n, 5), minlength=6)[1:5].astype(np.int64)
-        # totals travel with the first row
-        result = pa.concat_tables(report, promote_options="default")
-        totals = pa.array([times.tobytes()] + [None] * (len(result) - 1), pa.binary())
-        return result.append_column("times", totals).select(["bucket", "kind", "word", "v0", "v1", "v2", "v3", "times"])
+        bucket = table.column("bucket")[0].as_py()
+        first, middle, last, n = map(np.concatenate, zip(*_triples(table)))
+        keys, at, n = _sums(_join(_join(first, middle), last), n)
+        first, middle, last = first[at], middle[at], last[at]
+        inner = middle != START  # at the start of a text, pairs are the longest there is
+        _save(folder, "triple", bucket, keys[inner], n[inner])
+        context, _, *follow = _sums(_join(first, middle)[inner], *[v[inner] for v in (n, n == 1, n == 2, n > 2)])
+        _save(folder, "context", bucket, context, *follow)
+        times = _times(n[inner])
+        pairs, at, befores, n = _sums(_join(middle, last), np.where(inner, 1, n), n)
+        middle, last = middle[at], last[at]
+        late = layout.rank(middle) >= 0
+        own = ~late
+        _save(folder, "pair", bucket, pairs[own], befores[own])
+        word, _, *follow = _sums(middle[own], *[v[own] for v in (befores, befores == 1, befores == 2, befores > 2)])
+        _save(folder, "after", bucket, word, *follow)
+        word, _, *sums = _sums(last[own], n[own], np.ones(own.sum(), np.int64))
+        rows = [(bucket, TIMES, _pack(np.r_[times, _times(befores[own])]), None, None, None)]
+        for kind, (by, *values) in ((WORDS, (word, word, *sums)), (PAIRS, (last[late], last[late], befores[late], n[late], middle[late]))):
+            target = _bucket(by, layout.buckets)
+            order = np.argsort(target, kind="stable")
+            edges = runs(target[order])
+            for a, b in zip(edges, edges[1:]):
+                packed = [_pack(v[order[a:b]]) for v in values]
+                rows.append((int(target[order[a]]), kind, *packed, *[None] * (4 - len(packed))))
+        kinds = [pa.int64(), pa.int64(), *[pa.binary()] * 4]
+        return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["bucket", "kind", "v0", "v1", "v2", "v3"])
 
     return save
 
 
-def _save_words(folder: str):
+def _save_words(folder: str, layout: Layout):
+    """Sum and save what is known of a bucket's words. Returns totals: those of the model under -1, and
+    what follows each frequent word under its rank."""
     def save(table: pa.Table) -> pa.Table:
-        kind, name = table.column("kind").to_numpy(), str(table.column("bucket")[0].as_py())
-        sums = []
-        for k, count in ((0, 4), (1, 2)):
-            own = table.filter(pa.array(kind == k))
-            sums.append(_summed(unpacked_rows(own, "word", np.uint64), *[unpacked_rows(own, f"v{i}", np.uint32) for i in range(count)]))
-        (first, *follow), (word, n, contexts) = sums
-        save_arrays(folder, name, first=first, follow=np.stack(follow, 1), word=word, word_n=np.stack([n, contexts], 1))
-        pairs = sum((np.frombuffer(t, np.int64) for t in table.column("times").to_pylist() if t), np.zeros(4, np.int64))
-        times = np.bincount(np.minimum(contexts, 5), minlength=6)[1:5]
-        return pa.table({"tokens": [int(n.sum())], "words": [len(word)], "pairs": [int(contexts.sum())],
-                         **{f"pair_{i + 1}": [int(x)] for i, x in enumerate(pairs)},
-                         **{f"word_{i + 1}": [int(x)] for i, x in enumerate(times)}})
+        bucket, kind = table.column("bucket")[0].as_py(), table.column("kind").to_numpy()
+
+        def columns(of: int, count: int) -> list[np.ndarray]:
+            own = table.filter(pa.array(kind == of))
+            return [np.concatenate([np.zeros(0, np.uint64), *map(_unpack, own.column(f"v{i}").to_pylist())]) for i in range(count)]
+
+        last, befores, n, middle = columns(PAIRS, 4)
+        pairs, at, befores, n = _sums(_join(middle, last), befores, n)
+        last, rank = last[at], layout.rank(middle[at])
+        _save(folder, "pair", layout.buckets + bucket, pairs, befores)
+        word, count, contexts = columns(WORDS, 3)
+        word, _, count, contexts = _sums(np.r_[word, last], np.r_[count, n.astype(np.uint64)], np.r_[contexts, np.ones(len(last), np.uint64)])
+        _save(folder, "word", bucket, word, count, contexts)
+        times = columns(TIMES, 1)[0].astype(np.int64).reshape(-1, 8).sum(0)
+        times[4:] += _times(befores)
+        totals = np.r_[count.sum(), len(word), contexts.sum(), times, _times(contexts)]
+        common, _, *follow = _sums(rank, befores, befores == 1, befores == 2, befores > 2)
+        follow = np.stack(follow, 1)
+        return pa.table({"rank": np.r_[np.full(len(totals), -1), np.repeat(common, 4)].astype(np.int64),
+                         "item": np.r_[np.arange(len(totals)), np.tile(np.arange(4), len(common))].astype(np.int64),
+                         "value": np.r_[totals, follow.ravel()].astype(np.int64)})
 
     return save
 
@@ -150,7 +240,7 @@ def _save_words(folder: str):
 def discounts(times: list[int]) -> np.ndarray:
     """What modified Kneser-Ney takes from counts of 0, 1, 2, and 3 or more, given how many
     entries have counts of 1 to 4. Where a small corpus lacks one of these, it takes half a count."""
-    n1, n2, n3, n4 = times
+    n1, n2, n3, n4 = (int(n) for n in times)
     if not (n1 and n2 and n3):
         return np.array([0, 0.5, 0.5, 0.5])
     y = n1 / (n1 + 2 * n2)
@@ -158,12 +248,6 @@ def discounts(times: list[int]) -> np.ndarray:
     return np.clip(found, [0, 0.01, 0.01, 0.01], [0, 1, 2, 3])
 
 
-@lru_cache(4096)
-def _mapped(folder: str, part: str, bucket: int) -> np.ndarray | None:
-    path = f"{folder}/{part}-{bucket}.npy"
-    return np.load(path, mmap_mode="r") if os.path.exists(path) else None
-
-
 @dataclass(frozen=True)
 class NgramModel:
     folder: str
@@ -171,42 +255,79 @@ class NgramModel:
     tokens: int
     words: int
     pairs: int
+    triple_discounts: np.ndarray
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
     word_times: np.ndarray  # words seen after 1, 2, and 3 or more others
+    after_frequent: np.ndarray  # what follows each frequent word, as in the part "after"
 
-    def _find(self, buckets: np.ndarray, keys: np.ndarray, part: str, values: str, width: int) -> np.ndarray:
+    def _find(self, part: str, buckets: np.ndarray, keys: np.ndarray, width: int) -> np.ndarray:
         """The stored values of each key, zeros for those that are not stored."""
         found = np.zeros((len(keys), width), np.int64)
-        order = np.lexsort((keys, buckets))
-        at = runs(buckets[order])
-        for a, b in zip(at[:-1], at[1:]):
-            own, bucket = order[a:b], int(buckets[order[a]])
-            stored = _mapped(self.folder, part, bucket)
-            if stored is None or not len(stored):
+        order = np.argsort(buckets.astype(np.uint16) if 2 * self.layout.buckets < 65_536 else buckets, kind="stable")
+        edges = runs(buckets[order])
+        for a, b in zip(edges, edges[1:]):
+            own = order[a:b]
+            stored = _mapped(self.folder, part, int(buckets[own[0]]))
+            if stored is None or not len(stored[1]):
                 continue
-            place = np.minimum(np.searchsorted(stored, keys[own]), len(stored) - 1)
-            hit = stored[place] == keys[own]
-            found[own[hit]] = _mapped(self.folder, values, bucket)[place[hit]].reshape(-1, width)
+            start, key, values, large = stored
+            high, low = (keys[own] >> np.uint64(48)).astype(np.int64), (keys[own] >> np.uint64(16)).astype(np.uint32)
+            at, end = start[high], start[high + 1]
+            stop = end
+            for _ in range(int((end - at).max()).bit_length()):  # all keys halve their ranges together
+                half = (at + stop) >> 1
+                less = (key[np.minimum(half, len(key) - 1)] < low) & (at < stop)
+                at, stop = np.where(less, half + 1, at), np.where(less, stop, half)
+            hit = np.flatnonzero((at < end) & (key[np.minimum(at, len(key) - 1)] == low))
+            cells = at[hit, None] * width + np.arange(width)
+            some = values[cells].astype(np.int64)
+            big = some == LARGE
+            some[big] = large[1][np.searchsorted(large[0], cells[big])]
+            found[own[hit]] = some
         return found
 
-    def log_probabilities(self, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each token of texts that end with END: its count in the corpus, and the log10 of
-        its probability after the token before it."""
-        first = np.r_[START, second[:-1]]
-        first[1:][second[:-1] == END] = START
-        distinct, back = np.unique(second, return_inverse=True)
-        count, contexts = self._find(_bucket(distinct, self.layout.buckets), distinct, "word", "word_n", 2)[back].T
-        seen = np.maximum(self.pairs, 1)
-        unseen_share = (self.word_times @ self.word_discounts[1:]) / seen if self.pairs else 1.0
-        lower = (contexts - self.word_discounts[np.minimum(contexts, 3)]) / seen + unseen_share / (self.words + 1)
-        distinct, back = np.unique(first, return_inverse=True)
-        total, *follow = self._find(_bucket(distinct, self.layout.buckets), distinct, "first", "follow", 4)[back].T
-        keys, at, back = np.unique(_pair(first, second), return_index=True, return_inverse=True)
-        pair = self._find(self.layout.of(first[at], second[at]), keys, "pair", "pair_n", 1)[back, 0]
+    @staticmethod
+    def _interpolated(count: np.ndarray, follow: np.ndarray, taken: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """The probability of a word that was seen ``count`` times among all that ``follow``."""
+        total = follow[:, 0]
         some = np.maximum(total, 1)
-        left = np.where(total > 0, (np.stack(follow, 1) @ self.pair_discounts[1:]) / some, 1.0)
-        return count, np.log10((pair - self.pair_discounts[np.minimum(pair, 3)]) / some + left * lower)
+        left = np.where(total > 0, (follow[:, 1:] @ taken[1:]) / some, 1.0)
+        return (count - taken[np.minimum(count, 3)]) / some + left * lower
+
+    def log_probabilities(self, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each token of texts that end with END: its count in the corpus, and the log10 of
+        its probability after the two tokens before it."""
+        layout, middle = self.layout, _before(last)
+        distinct, back = np.unique(last, return_inverse=True)
+        count, contexts = self._find("word", _bucket(distinct, layout.buckets), distinct, 2)[back].T
+        every = np.array([[self.pairs, *self.word_times]])
+        chance = self._interpolated(contexts, every, self.word_discounts, 1 / (self.words + 1))
+
+        distinct, back = np.unique(middle, return_inverse=True)
+        follow, rank = self._find("after", _bucket(distinct, layout.buckets), distinct, 4), layout.rank(distinct)
+        follow[rank >= 0] = self.after_frequent[rank[rank >= 0]]
+        befores = self._find("pair", layout.of_pairs(middle, last), _join(middle, last), 1)[:, 0]
+        chance = self._interpolated(befores, follow[back], self.pair_discounts, chance)
+
+        inner = np.flatnonzero(middle != START)
+        first, middle, last = _before(middle)[inner], middle[inner], last[inner]
+        buckets, context = layout.of_triples(first, middle, last), _join(first, middle)
+        chance[inner] = self._interpolated(self._find("triple", buckets, _join(context, last), 1)[:, 0],
+                                           self._find("context", buckets, context, 4), self.triple_discounts, chance[inner])
+        return count, np.log10(chance)
+
+
+def _layout(docs: DataFrame, text_col: str) -> Layout:
+    """Buckets for all bytes of ``docs``. A bounded sample tells how long words are and which are frequent."""
+    size = docs.agg(F.sum(F.octet_length(text_col) + 1)).first()[0] or 0
+    sample = [words((text or "").encode()) for text, in docs.select(F.substring(text_col, 1, SAMPLE_BYTES)).limit(SAMPLE_TEXTS).collect()]
+    tokens = np.concatenate([np.zeros(0, np.uint64), *sample])
+    some, n = np.unique(_before(tokens) if len(tokens) else tokens, return_counts=True)
+    buckets = size // 6 // TOKENS_PER_BUCKET + 1  # a word and its space take about six bytes
+    share = n / max(len(tokens), 1)
+    common = (share > FREQUENT_SHARE) & (share * buckets > 0.5)
+    return Layout(buckets, some[common], np.ceil(2 * share[common] * buckets).astype(np.uint64))
 
 
 def learn_ngrams(docs: DataFrame, text_col: str = "text", folder: str | None = None) -> NgramModel:
@@ -216,17 +337,16 @@ def learn_ngrams(docs: DataFrame, text_col: str = "text", folder: str | None = N
     if url.scheme not in ("", "file"):
         raise ValueError(f"workers map the model into memory, so it needs a mounted folder, not {url.geturl()}")
     os.makedirs(url.path)
-    sample = [words((text or "").encode()) for text, in docs.select(F.substring(text_col, 1, 100_000)).limit(SAMPLE_TEXTS).collect()]
-    some, n = np.unique(np.concatenate([np.r_[START, t] for t in sample] or [np.zeros(0, np.uint64)]), return_counts=True)
-    buckets = int(n.sum() / max(len(sample), 1) * docs.count() // TOKENS_PER_BUCKET) + 1
-    layout = Layout(buckets, some[n > FREQUENT_SHARE * n.sum()])
-    reports = _count_pairs(docs, text_col, layout).groupBy("bucket").applyInArrow(
-        _save_pairs(url.path, buckets), "bucket long, kind long, word binary, v0 binary, v1 binary, v2 binary, v3 binary, times binary")
-    fields = ["tokens", "words", "pairs", *[f"{k}_{i}" for k in ("pair", "word") for i in range(1, 5)]]
-    sums = reports.groupBy("bucket").applyInArrow(_save_words(url.path), ", ".join(f"{f} long" for f in fields))
-    tokens, distinct, pairs, *times = [x or 0 for x in sums.agg(*[F.sum(f) for f in fields]).first()]
-    return NgramModel(url.path, layout, tokens, distinct, pairs, discounts(times[:4]), discounts(times[4:]),
-                      np.array([times[4], times[5], distinct - times[4] - times[5]]))
+    layout = _layout(docs, text_col)
+    reports = _count_triples(docs, text_col, layout).groupBy("bucket").applyInArrow(
+        _save_triples(url.path, layout), "bucket long, kind long, v0 binary, v1 binary, v2 binary, v3 binary")
+    sums = reports.groupBy("bucket").applyInArrow(_save_words(url.path, layout), "rank long, item long, value long")
+    totals, after = np.zeros(15, np.int64), np.zeros((len(layout.frequent), 4), np.int64)
+    for rank, item, value in sums.groupBy("rank", "item").agg(F.sum("value")).collect():
+        (totals if rank < 0 else after[rank])[item] = value
+    tokens, distinct, pairs = (int(x) for x in totals[:3])
+    return NgramModel(url.path, layout, tokens, distinct, pairs, discounts(totals[3:7]), discounts(totals[7:11]), discounts(totals[11:]),
+                      np.array([totals[11], totals[12], distinct - totals[11] - totals[12]]), after)
 
 
 def score_texts(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

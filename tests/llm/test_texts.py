@@ -176,6 +176,69 @@ def test_ngram_probabilities_sum_to_one(docs, none):
     assert ngram.score_texts(docs, ngram.learn_ngrams(none)).where("score is null or isnan(score)").count() == 0
 
 
+def brute_force_scores(texts):
+    """Base score, known tokens and score of each text under a model of all of them, from plain dictionaries."""
+    sentences = [[*(t or "").lower().split(), "</s>"] for t in texts]
+    triples, seen = Counter(), Counter(w for s in sentences for w in s)
+    pairs = Counter()
+    for s in sentences:
+        pairs["<s>", s[0]] += 1
+        triples.update(zip(["<s>", *s], s, s[1:]))
+    pairs.update((b, c) for _, b, c in triples)
+    singles = Counter(b for _, b in pairs)
+
+    def level(counts):
+        times = Counter(counts.values())
+        taken = ngram.discounts([times[i] for i in (1, 2, 3, 4)])
+        after = {}
+        for key, n in counts.items():
+            total, mass = after.get(key[:-1], (0, 0))
+            after[key[:-1]] = total + n, mass + taken[min(n, 3)]
+
+        def chance(key, lower):
+            if key[:-1] not in after:
+                return lower
+            total, mass = after[key[:-1]]
+            n = counts.get(key, 0)
+            return (n - taken[min(n, 3)] + mass * lower) / total
+        return chance
+
+    one, two, three = level({(w,): n for w, n in singles.items()}), level(pairs), level(triples)
+
+    def score(s):
+        total = 0
+        for i, w in enumerate(s):
+            p = two((s[i - 1] if i else "<s>", w), one((w,), 1 / (len(seen) + 1)))
+            total += np.log10(three((s[i - 2] if i > 1 else "<s>", s[i - 1], w), p) if i else p)
+        return total
+
+    return score, lambda s: sum(np.log10((seen[w] + 1) / (seen.total() + len(seen) + 1)) for w in s), lambda s: sum(w in seen for w in s)
+
+
+@pytest.mark.parametrize("per_bucket", [ngram.TOKENS_PER_BUCKET, 100])
+def test_ngram_scores_match_a_plain_model(docs, monkeypatch, per_bucket):
+    monkeypatch.setattr(ngram, "TOKENS_PER_BUCKET", per_bucket)
+    score, base, known = brute_force_scores([t for _, t, *_ in made_up()])
+    model = ngram.learn_ngrams(docs)
+    assert per_bucket > 100 or len(model.layout.frequent) and model.layout.spread.max() > 1
+    for texts in (docs.select("doc_id", "text"), docs.selectExpr("doc_id", "concat('New ', reverse(text), ' ', text) AS text")):
+        rows = {(r.doc_id, r.text): r for r in texts.join(ngram.score_texts(texts, model), "doc_id").collect()}
+        assert len(rows) > 70
+        for (_, text), r in rows.items():
+            s = [*(text or "").lower().split(), "</s>"]
+            assert (r.n_tokens, r.n_known) == (len(s), known(s))
+            assert r.base_score == pytest.approx(base(s)) and r.score == pytest.approx(score(s))
+
+
+def test_large_counts_are_kept_whole(tmp_path):
+    keys = np.sort(np.random.default_rng(1).integers(0, 2**63, 1000).astype(np.uint64) * np.uint64(2))
+    counts = np.arange(1000) * 2**33
+    ngram._save(str(tmp_path), "pair", 0, keys, counts, counts % 300)
+    model = ngram.NgramModel(str(tmp_path), ngram.Layout(1, keys[:0], keys[:0]), *[0] * 3, *[None] * 5)
+    found = model._find("pair", np.zeros(1001, np.int64), np.r_[keys, keys[0] + np.uint64(2**40)], 2)
+    assert found.tolist() == [*map(list, zip(counts.tolist(), (counts % 300).tolist())), [0, 0]]
+
+
 def test_packing_keeps_every_token(docs, none):
     from collections import defaultdict
     path = packing.tokenizer_path()
