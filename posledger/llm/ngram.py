@@ -33,13 +33,15 @@ TOKENS_AT_ONCE = 2_000_000
 #: Words above this share of a sample of texts may have several buckets; any choice gives the same model.
 FREQUENT_SHARE, SAMPLE_TEXTS, SAMPLE_BYTES = 0.002, 500, 100_000
 WORDS, PAIRS, TIMES = range(3)  # what a row of the second exchange is about
-LARGE = 255  # counts from here on are kept apart
+KEPT = np.uint64(2**64 - 2**16)  # the bits of a word's hash that are used
+RARE = 255  # stands for counts that are listed apart
+START_BITS = 14
 
 
 def words(text: bytes) -> np.ndarray:
     """Hashes of the words of ``text``, A-Z lower-cased, and the end token."""
     own = text.lower().split()
-    return np.append(np.fromiter(map(xxhash.xxh64_intdigest, own), np.uint64, len(own)), END)
+    return np.append(np.fromiter(map(xxhash.xxh64_intdigest, own), np.uint64, len(own)) & KEPT, END)
 
 
 def _before(tokens: np.ndarray) -> np.ndarray:
@@ -110,6 +112,11 @@ def _unpack(cell: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, n).T).view("<u8").ravel()
 
 
+def _steps(values: np.ndarray) -> np.ndarray:
+    """The first of the sorted ``values``, and how far each is from the one before; their running sum restores them."""
+    return np.diff(values, prepend=values.dtype.type(0))
+
+
 def _count_triples(docs: DataFrame, text_col: str, layout: Layout) -> DataFrame:
     """A row per task and bucket: the words in it, and its triples as places among these. The first two
     words are given once for all triples that share them."""
@@ -131,7 +138,7 @@ def _count_triples(docs: DataFrame, text_col: str, layout: Layout) -> DataFrame:
             context = two * len(known) + one
             by = np.argsort(context, kind="stable")
             at = runs(context[by])
-            rows.append([int(bucket[own[0]]), *map(_pack, (known, one[by[at[:-1]]], np.diff(two[by[at[:-1]]], prepend=0), np.diff(at),
+            rows.append([int(bucket[own[0]]), *map(_pack, (_steps(known >> np.uint64(16)), one[by[at[:-1]]], _steps(two[by[at[:-1]]]), np.diff(at),
                                                            three[by], n[own[by]]))])
         return pa.record_batch([pa.array(c) for c in zip(*rows)], ["bucket", "words", "first", "middle", "size", "last", "n"])
 
@@ -154,23 +161,33 @@ def _count_triples(docs: DataFrame, text_col: str, layout: Layout) -> DataFrame:
 def _triples(table: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
     for row in table.to_pylist():
         known, first, middle, size, last, n = (_unpack(row[c]) for c in ("words", "first", "middle", "size", "last", "n"))
-        size = size.astype(np.int64)
+        size, known = size.astype(np.int64), np.cumsum(known) << np.uint64(16)
         yield np.repeat(known[first], size), np.repeat(known[np.cumsum(middle)], size), known[last], n
 
 
 def _save(folder: str, part: str, bucket: int, keys: np.ndarray, *counts: np.ndarray) -> None:
-    """Save sorted ``keys`` by 48 of their bits: where each value of the first 16 starts, and the next 32
-    of each key. Few counts are large, so a byte holds a count and large ones are listed apart."""
-    values = np.stack(counts, 1).ravel()
-    large = np.flatnonzero(values >= LARGE)
-    save_arrays(folder, f"{part}-{bucket}", start=np.searchsorted(keys >> np.uint64(48), np.arange(65_537, dtype=np.uint64)),
-                key=(keys >> np.uint64(16)).astype(np.uint32), n=np.minimum(values, LARGE).astype(np.uint8),
-                large=np.stack([large, values[large]]))
+    """Save sorted ``keys`` by their first bits: where each value of the first START_BITS starts, and the
+    next 32 of each key. Most keys share few combinations of counts, so a byte names one of the most
+    frequent, and the others are listed apart."""
+    values = np.stack(counts, 1).astype(np.int64)
+    mixed = np.zeros(len(keys), np.uint64)
+    for column in values.T:
+        mixed = _join(mixed, column.astype(np.uint64))
+    _, at, code, n = np.unique(mixed, return_index=True, return_inverse=True, return_counts=True)
+    common = np.argsort(-n, kind="stable")[:RARE]
+    name = np.full(len(n), RARE, np.uint8)
+    name[common] = np.arange(len(common))
+    code = name[code]
+    rare = np.flatnonzero(code == RARE)
+    first = keys >> np.uint64(64 - START_BITS)
+    save_arrays(folder, f"{part}-{bucket}", start=np.searchsorted(first, np.arange(2**START_BITS + 1, dtype=np.uint64)).astype(np.uint32),
+                key=(keys >> np.uint64(32 - START_BITS)).astype(np.uint32), code=code, common=values[at[common]],
+                rare=np.column_stack([rare, values[rare]]))
 
 
 @lru_cache(4096)
 def _mapped(folder: str, part: str, bucket: int) -> list[np.ndarray] | None:
-    paths = [f"{folder}/{name}-{part}-{bucket}.npy" for name in ("start", "key", "n", "large")]
+    paths = [f"{folder}/{name}-{part}-{bucket}.npy" for name in ("start", "key", "code", "common", "rare")]
     return [np.load(path, mmap_mode="r") for path in paths] if os.path.exists(paths[-1]) else None
 
 
@@ -271,19 +288,19 @@ class NgramModel:
             stored = _mapped(self.folder, part, int(buckets[own[0]]))
             if stored is None or not len(stored[1]):
                 continue
-            start, key, values, large = stored
-            high, low = (keys[own] >> np.uint64(48)).astype(np.int64), (keys[own] >> np.uint64(16)).astype(np.uint32)
-            at, end = start[high], start[high + 1]
+            start, key, codes, common, rare = stored
+            high, low = (keys[own] >> np.uint64(64 - START_BITS)).astype(np.int64), (keys[own] >> np.uint64(32 - START_BITS)).astype(np.uint32)
+            at, end = start[high].astype(np.int64), start[high + 1].astype(np.int64)
             stop = end
             for _ in range(int((end - at).max()).bit_length()):  # all keys halve their ranges together
                 half = (at + stop) >> 1
                 less = (key[np.minimum(half, len(key) - 1)] < low) & (at < stop)
                 at, stop = np.where(less, half + 1, at), np.where(less, stop, half)
             hit = np.flatnonzero((at < end) & (key[np.minimum(at, len(key) - 1)] == low))
-            cells = at[hit, None] * width + np.arange(width)
-            some = values[cells].astype(np.int64)
-            big = some == LARGE
-            some[big] = large[1][np.searchsorted(large[0], cells[big])]
+            code = codes[at[hit]]
+            some = common[np.minimum(code, len(common) - 1)]
+            apart = np.flatnonzero(code == RARE)
+            some[apart] = rare[np.searchsorted(rare[:, 0], at[hit[apart]]), 1:]
             found[own[hit]] = some
         return found
 
