@@ -29,6 +29,7 @@ from posledger.operators.facts import item_discount_facts, payment_facts, receip
 from posledger.operators.orders import link_online_orders
 from posledger.operators.posting import close_shifts, post_receipts
 from posledger.operators.reports import batch_sets, shift_summary, z_report
+from posledger.plans.own_rules import ImportRules
 from posledger.plans.reconcile_job import key_totals, null_safe_join, reconcile
 from posledger.plans.state import JobStore, replaced_by_key
 from posledger.plans.versions import VersionedTables
@@ -42,9 +43,13 @@ OUTCOME_SCHEMA = ("cash_id int, id bigint, cash_number int, z_number bigint, che
 POSTED, REJECTED = "posted", "rejected"
 
 
-def _freeze(store: JobStore, view: TillView, batch_id: int) -> tuple[DataFrame, DataFrame] | None:
+def _freeze(store: JobStore, view: TillView, batch_id: int, rules: ImportRules) -> tuple[DataFrame, DataFrame] | None:
     keys = pending_keys(view.receipt)
+    if rules.choose:
+        keys = semi_join(keys, rules.choose(view), RECEIPT_KEY)
     plan = close_shifts(view.receipt, view.cash_shift)
+    if rules.choose_shifts:
+        plan = semi_join(plan, rules.choose_shifts(plan), RECEIPT_KEY)
     if keys.isEmpty() and plan.isEmpty():
         return None
     keys = store.write_batch(keys, "batch_keys", batch_id)
@@ -132,8 +137,9 @@ def snapshot_facts(view: TillView, store: JobStore) -> DataFrame:
     return counts
 
 
-def import_batch(spark: SparkSession, landed: TillView, target: str, store_id: int | None = None) -> DataFrame:
-    """Import one batch from ``landed`` with job state under ``target``.
+def import_batch(spark: SparkSession, landed: TillView, target: str, store_id: int | None = None,
+                 rules: ImportRules = ImportRules()) -> DataFrame:
+    """Import one batch from ``landed`` with job state under ``target``, by the user's own ``rules`` where given.
 
     Returns one row per batch receipt with its outcome, ``posted`` or ``rejected``.
     An empty batch writes nothing and returns no rows.
@@ -143,13 +149,15 @@ def import_batch(spark: SparkSession, landed: TillView, target: str, store_id: i
     batch_id = last + 1 if finished else last
     view = current_view(landed, store, batch_id)
     if finished:
-        frozen = _freeze(store, view, batch_id)
+        frozen = _freeze(store, view, batch_id, rules)
         if frozen is None:
             return spark.createDataFrame([], OUTCOME_SCHEMA)
         keys, shift_plan = frozen
     else:
         keys, shift_plan = _frozen(store, batch_id)
     bview = _sliced(view, keys, store, batch_id)
+    if rules.prepare:
+        bview = rules.prepare(bview)
 
     stage_batch(bview, store, batch_id)
     snapshot_facts(bview, store)
@@ -164,18 +172,28 @@ def import_batch(spark: SparkSession, landed: TillView, target: str, store_id: i
     outcome = (null_safe_join(receipts, still_off, BUSINESS_KEY, "left")
                .withColumn("outcome", F.when(F.col("_off"), REJECTED).otherwise(POSTED))
                .drop("_off"))
+    rows = post_receipts(repaired.receipt)
+    if rules.post:  # stored, so that outcomes, links and acknowledgements follow one decision
+        balanced = semi_join(rows, outcome.filter(F.col("outcome") == POSTED), RECEIPT_KEY)
+        rows = store.write_batch(rules.post(balanced).select(*rows.columns), "accepted", batch_id)
+        accepted = rows.select(*RECEIPT_KEY, F.lit(POSTED).alias("_own")).distinct()
+        outcome = (outcome.join(accepted, RECEIPT_KEY, "left").select(*outcome.columns, "_own")
+                   .withColumn("outcome", F.coalesce("_own", F.lit(REJECTED))).drop("_own"))
     outcome = store.write_batch(outcome, "outcomes", batch_id).drop("batch_id")
     posted_keys = outcome.filter(F.col("outcome") == POSTED).select(*RECEIPT_KEY)
 
-    store.write_batch(semi_join(post_receipts(repaired.receipt), posted_keys, RECEIPT_KEY), "posted", batch_id)
+    store.write_batch(semi_join(rows, posted_keys, RECEIPT_KEY), "posted", batch_id)
     links = link_online_orders(repaired.receipt, repaired.receipt_item, repaired.item_property,
                                repaired.web_order, store_id)
     store.write_batch(semi_join(links, posted_keys, RECEIPT_KEY), "order_links", batch_id)
 
     store.write_batch(posted_keys, "acks_receipts", batch_id)
     store.write_batch(shift_plan.select("cash_id", "id", "new_status"), "acks_shifts", batch_id)
+    outcome = outcome.select("cash_id", "id", "cash_number", "z_number", "check_number", "close_date", "outcome")
+    if rules.commit:
+        rules.commit(outcome, batch_id)
     store.append_log(batch_id, "done")
-    return outcome.select("cash_id", "id", "cash_number", "z_number", "check_number", "close_date", "outcome")
+    return outcome
 
 
 def pending_digest(spark: SparkSession, landed: TillView, target: str) -> list[tuple] | None:

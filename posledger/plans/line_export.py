@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from posledger.operators.publish import (ARTICLE_COLUMNS, CREDENTIALS_TABLE, DEFAULT_MANAGER_ID, TABLE_WITH_INTERNAL_COLUMNS,
                                          hash_credentials, line_rows, managed_registers_of, merge_goods_changes,
                                          publish_columns, ready_lines, route_lines, till_password_digest, upsert_master)
+from posledger.plans.own_rules import ExportRules
 from posledger.plans.versions import VersionedTables
 from posledger.session import run_folder
 from posledger.sources.tables import Tables
@@ -34,15 +35,16 @@ class LineExport:
     ``tables`` further tables to publish, by name and with a ``line_id``. Names in ``skip`` are not
     published; without the articles, changes stay pending. ``send`` gets a publish's signals
     (``line_id, signal, version, run_id``). After a stop it may get them again, so it must replace
-    those of the same run.
+    those of the same run. ``rules`` are the user's own for which lines to publish and what they get.
     """
 
     def __init__(self, spark: SparkSession, target: str, till_register: Callable[[], DataFrame], mailbox: Callable[[], DataFrame],
                  tables: dict[str, Callable[[], DataFrame]] | None = None, manager_id: int = DEFAULT_MANAGER_ID,
-                 skip: tuple[str, ...] = (), send: Callable[[DataFrame], None] | None = None):
+                 skip: tuple[str, ...] = (), send: Callable[[DataFrame], None] | None = None,
+                 rules: ExportRules = ExportRules()):
         self.spark, self.state = spark, VersionedTables(spark, target)
         self.till_register, self.mailbox, self.tables, self.manager_id = till_register, mailbox, tables or {}, manager_id
-        self.skip, self.send = skip, send
+        self.skip, self.send, self.rules = skip, send, rules
 
     def take(self, changes: DataFrame, increment: int) -> None:
         """Add the changes of an increment to those pending, unless an earlier try did."""
@@ -74,6 +76,8 @@ class LineExport:
         routed = route_lines(due.where("line_id is not null").select("line_id"), self.till_register(), self.mailbox())
         modes = due.groupBy("line_id").agg(F.when(F.max(F.col("full").cast("int")) == 1, "full").otherwise("update").alias("mode"))
         ready = ready_lines(routed).join(modes, "line_id")
+        if self.rules.choose:
+            ready = ready.join(self.rules.choose(ready).select("line_id").distinct(), "line_id", "left_semi")
         if ready.isEmpty():
             return
         self.state.commit({"plan": ready, "due": due})  # the mailboxes may change while the tables are written
@@ -82,6 +86,8 @@ class LineExport:
         payloads = {TABLE_WITH_INTERNAL_COLUMNS: publish_columns(line_rows(own.select("line_id", "item_id", "full"), self.state.table("master")))}
         payloads |= {name: hash_credentials(rows(), name, till_password_digest) for name, rows in self.tables.items()}
         payloads = {name: rows for name, rows in payloads.items() if name not in self.skip}
+        if self.rules.payload:
+            payloads = {name: self.rules.payload(name, rows).select(*rows.columns) for name, rows in payloads.items()}
         if not payloads:
             return
         run = self.state.value("runs") + 1
