@@ -290,3 +290,13 @@ def test_pieces_are_the_best_and_decode(docs, none):
         assert total == pytest.approx(best(word))
     library = sentencepiece.SentencePieceProcessor(model_file=pieces.model_path())
     assert library.decode(vocabulary.encode(["good morning"])[0]) == "good morning"
+
+
+def test_small_buckets_change_no_repeats(docs, monkeypatch, tmp_path):
+    rows = lambda: sorted((r.document.doc_id or -1, bytes(r.kept)) for r in repeats.remove_repeats(docs).collect())
+    whole = rows()
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 200)
+    monkeypatch.setattr(repeats, "ANCHORS_PER_BUCKET", 20)
+    monkeypatch.setattr(repeats, "run_folder", lambda spark, name: str(tmp_path / name))
+    assert rows() == whole
+    assert len(list((tmp_path / "repeats").iterdir())) <= 8 * 64
