@@ -300,3 +300,13 @@ def test_small_buckets_change_no_repeats(docs, monkeypatch, tmp_path):
     monkeypatch.setattr(repeats, "run_folder", lambda spark, name: str(tmp_path / name))
     assert rows() == whole
     assert len(list((tmp_path / "repeats").iterdir())) <= 8 * 64
+
+
+def test_small_buckets_change_no_scores(docs, monkeypatch, tmp_path):
+    rows = lambda model: sorted((r.doc_id or -1, round(r.score, 6)) for r in ngram.score_texts(docs, model).collect())
+    whole = rows(ngram.learn_ngrams(docs))
+    monkeypatch.setattr(ngram, "TOKENS_PER_BUCKET", 10)
+    model = ngram.learn_ngrams(docs, folder=str(tmp_path / "model"))
+    assert model.layout.buckets > 128
+    assert len(list((tmp_path / "model").iterdir())) <= 5 * 6 * 64
+    assert rows(model) == whole
