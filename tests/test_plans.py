@@ -105,3 +105,19 @@ def test_batch_slice_gives_the_same_sets_as_the_whole_history(spark, data_dir, f
     whole, part = _staged(t, t.receipt), _staged(t, sliced)
     for name in whole:
         assert sorted_rows(part[name].collect()) == sorted_rows(whole[name].collect()), name
+
+
+def test_condensed_rows_keep_copies_and_differences(spark):
+    rows = [(1, "a", None, 5), (1, "a", None, 5), (1, None, "a", 5), (1, "a", "a", 5), (1, None, None, 5), (2, "a", None, 5)]
+    df = spark.createDataFrame(rows, "id int, name string, seller string, price int")
+    short = reports.condensed(df, ["id"])
+    assert short.columns == ["id", "_rest"]
+    assert short.distinct().count() == df.distinct().count() == 5
+
+
+def test_counting_a_batch_moves_no_descriptive_columns(spark, data_dir):
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    sets = reports.staged_sets(t)
+    moved = {c for name in ("batch_receipts", "batch_items", "batch_payments", "batch_item_discounts") for c in sets[name].columns}
+    assert not moved & {"stock_name", "name", "var", "seller_name", "invoice_number", "payment_name", "base_total"}
+    assert sets["batch_items"].count() == extract.batch_items(t.receipt, t.receipt_item).count() > 0
