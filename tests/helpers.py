@@ -2,6 +2,10 @@
 
 import decimal
 
+from pyspark.sql import DataFrameWriter
+
+from posledger.session import TASK_INPUT
+
 
 def norm(value):
     if isinstance(value, decimal.Decimal):
@@ -20,3 +24,14 @@ def assert_same_rows(df, rel):
     want = sorted_rows(rel.fetchall())
     assert len(got) == len(want)
     assert got == want
+
+
+def record_task_input(monkeypatch):
+    """Notes, for every Parquet folder written from now on, what a task of that write may read at most."""
+    seen, real = {}, DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **kwargs):
+        seen[path] = {self._spark.conf.get(name) for name in TASK_INPUT}
+        return real(self, path, *args, **kwargs)
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    return seen

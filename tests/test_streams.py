@@ -13,6 +13,7 @@ from posledger.plans.state import JobStore
 from posledger.plans import versions
 from posledger.plans.versions import VersionedTables
 from posledger.plans.views import TillView
+from posledger.session import TASK_INPUT
 from posledger.sources.tables import Tables
 from posledger.streaming.daily_sales import DAILY_SALES_SQL, DailySalesStream
 from posledger.streaming.export_stream import ExportStream
@@ -20,7 +21,7 @@ from posledger.streaming.import_stream import ImportStream
 from posledger.streaming.mismatch_stream import current_mismatches, mismatch_stream
 from posledger.plans.export_job import export_batch
 from tests.conftest import duck_views
-from tests.helpers import assert_same_rows, sorted_rows
+from tests.helpers import assert_same_rows, record_task_input, sorted_rows
 
 PARTS = 3
 
@@ -249,3 +250,15 @@ def test_retry_timer_runs_without_new_input(spark, data_dir):
         query.stop()
     outcomes = job.outcomes()
     assert outcomes.filter(F.col("outcome") == "posted").count() > 0
+
+
+def test_daily_sales_are_summed_in_small_tasks(spark, data_dir, monkeypatch):
+    tables, work = Tables(spark, os.path.join(data_dir, "sf0.001")), tempfile.mkdtemp()
+    tables.receipt.write.parquet(os.path.join(work, "landing"))
+    usual = [spark.conf.get(name) for name in TASK_INPUT]
+    seen = record_task_input(monkeypatch)
+    job = DailySalesStream(spark, os.path.join(work, "landing"), lambda: TillView.of(tables), os.path.join(work, "job"))
+    job.start().awaitTermination()
+    sizes = {name: size for path, size in seen.items() for name in ("new", "sales", "counted") if f"/sales/{name}/" in path}
+    assert sizes == {name: {"16m"} for name in ("new", "sales", "counted")}
+    assert [spark.conf.get(name) for name in TASK_INPUT] == usual
