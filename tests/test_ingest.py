@@ -7,6 +7,7 @@ from posledger.sources.ingest import (RECEIPT_SCHEMA, conform_schema, ingest_tab
                                       length_violations, read_landed)
 from posledger.sources.tables import TILL_TABLES
 from tests.conftest import duck_views
+from tests.helpers import record_task_input
 
 
 def test_conform_schema_casts_adds_and_passes_through(spark):
@@ -49,3 +50,15 @@ def test_ingest_counts_match_the_tables(spark, data_dir):
         assert c.repeats == total - distinct
         assert c.rows_read == c.repeats + c.quarantined + c.rows_kept
     assert read_landed(spark, base, "receipt").schema["date"].dataType.typeName() == "timestamp_ntz"
+
+
+def test_whole_rows_are_grouped_in_small_tasks(spark, monkeypatch):
+    target, seen = tempfile.mkdtemp(), record_task_input(monkeypatch)
+    ingest_table(spark.createDataFrame([(1, 1, "ok")], "cash_id int, id bigint, name string"), "t", target)
+    assert seen[f"{target}/_classified/t"] == {"16m"}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2MB")
+    try:
+        ingest_table(spark.createDataFrame([(1, 1, "ok")], "cash_id int, id bigint, name string"), "t", target)
+        assert seen[f"{target}/_classified/t"] == {"2MB", "16m"}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
